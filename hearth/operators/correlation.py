@@ -98,11 +98,17 @@ def corr_series_matrix(long: DataFrame, names: Sequence[str], value: str,
     dense = wide.select(*index, F.inline(F.array(*[
         F.struct(F.lit(n).alias("_name"), c.cast("double").alias("_v")) for n, c in cols.items()
     ])))
-    a = dense.select(*index, F.col("_name").alias(left), F.col("_v").alias("_x"))
-    b = dense.select(*index, F.col("_name").alias(right), F.col("_v").alias("_y"))
-    pairs = a.join(b, list(index))
-    same = F.col(left) == F.col(right)
-    return (pairs.groupBy(left, right)
-            .agg(pair_count("_x", "_y").alias("n"),
-                 F.when(same, F.when(F.regr_sxx("_x", "_x") > 0, F.lit(1.0)))
-                 .otherwise(pearson("_x", "_y")).alias("corr")))
+    a = dense.select(*index, F.col("_name").alias("_l"), F.col("_v").alias("_x"))
+    b = dense.select(*index, F.col("_name").alias("_r"), F.col("_v").alias("_y"))
+    # Each unordered pair is computed once and mirrored, so (a, b) equals (b, a) exactly.
+    pairs = a.join(b, list(index)).where(F.col("_l") <= F.col("_r"))
+    same = F.col("_l") == F.col("_r")
+    stats = (pairs.groupBy("_l", "_r")
+             .agg(pair_count("_x", "_y").alias("n"),
+                  F.when(same, F.when(F.regr_sxx("_x", "_x") > 0, F.lit(1.0)))
+                  .otherwise(pearson("_x", "_y")).alias("corr")))
+    mirrored = F.when(same, F.array(F.struct(F.col("_l").alias(left), F.col("_r").alias(right))))\
+        .otherwise(F.array(F.struct(F.col("_l").alias(left), F.col("_r").alias(right)),
+                           F.struct(F.col("_r").alias(left), F.col("_l").alias(right))))
+    return stats.select(F.explode(mirrored).alias("_p"), "n", "corr").select(
+        F.col(f"_p.{left}").alias(left), F.col(f"_p.{right}").alias(right), "n", "corr")

@@ -33,7 +33,7 @@ from hearth.functions.scalars import quarter_ends_after
 MIN_POINTS = 8
 MAX_CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
-RIDGE = 1.0
+RIDGE = 1e-3
 Z80 = 1.2815515655446004  # standard normal quantile for a central 80% interval
 
 
