@@ -34,30 +34,36 @@ def corr_matrix(df: DataFrame, variables: Sequence[str] | Mapping[str, Column],
     """Long correlation matrix: one row per group and ordered pair of variables.
 
     ``variables`` is a list of column names or a mapping from output name to
-    column.  All pairs are computed in one aggregate over ``df``; the output
-    has ``by``, ``left``, ``right``, optionally ``n``, and ``corr``.
+    column.  Each input row is unpivoted into one (pair, x, y) row per
+    unordered pair of variables, and one grouped aggregate computes every
+    pair's statistics; Spark combines it partially, so only one row per pair
+    and task is shuffled.  Each unordered pair is computed once and mirrored,
+    so the matrix is exactly symmetric.  The output has ``by``, ``left``,
+    ``right``, optionally ``n``, and ``corr``.
     """
     if not isinstance(variables, Mapping):
         variables = {v: F.col(v) for v in variables}
     names = list(variables)
-    cols = [variables[n] for n in names]
-    aggs = []
-    for i in range(len(names)):
-        for j in range(i, len(names)):
-            corr = _self_corr(cols[i]) if i == j else pearson(cols[i], cols[j])
-            aggs.append(corr.alias(f"c_{i}_{j}"))
-            aggs.append(pair_count(cols[i], cols[j]).alias(f"n_{i}_{j}"))
-    wide = df.groupBy(*by).agg(*aggs)
-    cells = []
-    for i, a in enumerate(names):
-        for j, b in enumerate(names):
-            lo, hi = min(i, j), max(i, j)
-            fields = [F.lit(a).alias(left), F.lit(b).alias(right)]
-            if with_count:
-                fields.append(F.col(f"n_{lo}_{hi}").alias("n"))
-            fields.append(F.col(f"c_{lo}_{hi}").alias("corr"))
-            cells.append(F.struct(*fields))
-    return wide.select(*by, F.inline(F.array(*cells)))
+    cols = [variables[n].cast("double") for n in names]
+    pairs = [(i, j) for i in range(len(names)) for j in range(i, len(names))]
+    cells = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
+                               cols[i].alias("x"), cols[j].alias("y")) for i, j in pairs])
+    long = df.select(*by, F.inline(cells))
+    same = F.col("i") == F.col("j")
+    stats = (long.groupBy(*by, "i", "j")
+             .agg(pair_count("x", "y").alias("n"),
+                  F.when(same, F.when(F.regr_sxx("x", "x") > 0, F.lit(1.0)))
+                  .otherwise(pearson("x", "y")).alias("corr")))
+    name_of = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("i") + 1), \
+        F.element_at(F.array(*[F.lit(n) for n in names]), F.col("j") + 1)
+    mirrored = F.when(same, F.array(F.struct(name_of[0].alias("a"), name_of[1].alias("b"))))\
+        .otherwise(F.array(F.struct(name_of[0].alias("a"), name_of[1].alias("b")),
+                           F.struct(name_of[1].alias("a"), name_of[0].alias("b"))))
+    out = stats.select(*by, F.explode(mirrored).alias("_p"), "n", "corr")
+    fields = [*by, F.col("_p.a").alias(left), F.col("_p.b").alias(right)]
+    if with_count:
+        fields.append("n")
+    return out.select(*fields, "corr")
 
 
 def wide_by_name(long: DataFrame, names: Sequence[str], value: str,
