@@ -93,3 +93,12 @@ def round_half_even(c: str | Column, digits: int) -> Column:
 def normalized_symbol(c: str | Column = "symbol") -> Column:
     """Ticker trimmed and upper-cased: ' spx' and 'SPX' are the same symbol."""
     return F.upper(F.trim(_col(c)))
+
+
+def extract_bounds(as_of: str | Column) -> tuple[Column, Column]:
+    """The run date as 'yyyy-MM-dd' text and the first day of its month (the extract's end).
+
+    The run date is passed in rather than read from the clock, so reruns repeat.
+    """
+    d = F.lit(as_of).cast("date") if isinstance(as_of, str) else as_of
+    return F.date_format(d, "yyyy-MM-dd"), F.trunc(d, "month")

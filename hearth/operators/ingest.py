@@ -58,34 +58,37 @@ def parse_bars(bars: DataFrame) -> DataFrame:
     )
 
 
-def latest_bar_per_day(parsed: DataFrame) -> DataFrame:
+_BAR_TEXT = {"open": "Open", "high": "High", "low": "Low", "close": "Close",
+             "adj_close": "Adj_Close", "volume": "Volume"}
+
+
+def latest_bar_per_day(parsed: DataFrame, values: list[str] | None = None) -> DataFrame:
     """One row per (symbol, trade_date): the latest scrape wins, ties to the larger scrape_id.
 
     ``max`` over a struct led by (scraped_at, scrape_id) is an ordinary
     aggregate, so Spark combines it partially before the shuffle; the text
-    values are cleaned only for the winners.
+    values are cleaned only for the winners.  ``values`` limits the bar
+    fields carried (default all six), which lets the scan skip the others.
     """
-    winner = F.max(F.struct(
-        "scraped_at", "scrape_id", "Open", "High", "Low", "Close", "Adj_Close", "Volume",
-    )).alias("w")
+    values = values or BAR_VALUE_COLUMNS
+    winner = F.max(F.struct("scraped_at", "scrape_id", *[_BAR_TEXT[v] for v in values])).alias("w")
+
+    def cleaned(v: str):
+        src = F.col(f"w.{_BAR_TEXT[v]}")
+        return (clean_whole_number(src) if v == "volume" else clean_number(src)).alias(v)
+
     return (parsed.groupBy("symbol", "trade_date").agg(winner)
-            .select(
-                "symbol", "trade_date",
-                clean_number("w.Open").alias("open"),
-                clean_number("w.High").alias("high"),
-                clean_number("w.Low").alias("low"),
-                clean_number("w.Close").alias("close"),
-                clean_number("w.Adj_Close").alias("adj_close"),
-                clean_whole_number("w.Volume").alias("volume"),
-                F.col("w.scrape_id").alias("scrape_id"),
-                F.col("w.scraped_at").alias("scraped_at"),
-            ))
-
-
-def curate_bars(bars: DataFrame, symbols: list[str] | None = None) -> Split:
+            .select("symbol", "trade_date", *[cleaned(v) for v in values],
+                    F.col("w.scrape_id").alias("scrape_id"),
+                    F.col("w.scraped_at").alias("scraped_at")))
+
+
+def curate_bars(bars: DataFrame, symbols: list[str] | None = None,
+                values: list[str] | None = None) -> Split:
     """Curated daily bars from scraped rows, plus rows whose Time does not parse.
 
-    ``symbols`` restricts the result to normalised symbols before any shuffle.
+    ``symbols`` restricts the result to normalised symbols before any shuffle;
+    ``values`` limits the bar fields kept.
     """
     parsed = parse_bars(bars)
     if symbols is not None:
@@ -94,7 +97,7 @@ def curate_bars(bars: DataFrame, symbols: list[str] | None = None) -> Split:
     quarantine = (parsed.where(F.col("trade_date").isNull())
                   .drop("trade_date")
                   .withColumn("reason", F.lit("Time is not a 'MMM d, yyyy' date")))
-    return Split(latest_bar_per_day(good), quarantine)
+    return Split(latest_bar_per_day(good, values), quarantine)
 
 
 def ingest_rates(rates: DataFrame) -> Split:

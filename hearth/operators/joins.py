@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,17 +16,19 @@ QUARTER_TABLE_BOUND = 4 * 9999
 
 
 def checked_broadcast(small: DataFrame, max_rows: int = QUARTER_TABLE_BOUND) -> DataFrame:
-    """Mark ``small`` for broadcast only after counting it.
+    """Mark ``small`` for broadcast only after checking its size.
 
-    The side is persisted so the count and the join read the same computed
-    rows.  When the count exceeds ``max_rows`` the frame comes back unmarked
-    and Spark plans a shuffle join instead.
+    At most ``max_rows + 1`` rows are fetched (one job computes the side);
+    if they fit, the side continues as a local relation of those rows, so the
+    join neither recomputes it nor depends on cached blocks, and it is
+    broadcast as any broadcast relation would be.  A side over the bound
+    comes back as it was and Spark plans a shuffle join instead.
     """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    n = small.count()
-    if n <= max_rows:
-        return F.broadcast(small)
-    log.warning("not broadcasting a %d-row side (bound %d); using a shuffle join", n, max_rows)
+    rows = small.limit(max_rows + 1).collect()
+    if len(rows) <= max_rows:
+        local = small.sparkSession.createDataFrame(rows, small.schema)
+        return F.broadcast(local)
+    log.warning("not broadcasting a side of more than %d rows; using a shuffle join", max_rows)
     return small
 
 

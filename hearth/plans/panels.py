@@ -56,13 +56,15 @@ def ingest_monthly_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quarterly_market_all_symbols(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarterly mean open/close, highest high, lowest low and day count per symbol."""
-    days = curate_bars(read_price_bars(spark, source_dir)).rows
+    days = curate_bars(read_price_bars(spark, source_dir),
+                       values=["open", "high", "low", "close"]).rows
     return quarterly_market(days)
 
 
 def latest_quarterly_market(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
     """The benchmark's last ``n`` quarters, oldest of them first (a top-n report)."""
-    days = curate_bars(read_price_bars(spark, source_dir), symbols=[BENCHMARK_SYMBOL]).rows
+    days = curate_bars(read_price_bars(spark, source_dir), symbols=[BENCHMARK_SYMBOL],
+                       values=["open", "high", "low", "close"]).rows
     q = quarterly_market(days).select("yr", "period", *MARKET_COLUMNS)
     return (q.orderBy(F.desc("yr"), F.desc("period")).limit(n)
             .orderBy("yr", "period"))
@@ -99,7 +101,8 @@ def panel_hpi(spark: SparkSession, source_dir: str, levels: list[str] | None = N
 
 def benchmark_quarters(spark: SparkSession, source_dir: str) -> DataFrame:
     """The benchmark symbol's quarterly market columns, one row per quarter."""
-    days = curate_bars(read_price_bars(spark, source_dir), symbols=[BENCHMARK_SYMBOL]).rows
+    days = curate_bars(read_price_bars(spark, source_dir), symbols=[BENCHMARK_SYMBOL],
+                       values=["open", "high", "low", "close"]).rows
     return quarterly_market(days).select("yr", "period", *MARKET_COLUMNS)
 
 

@@ -20,8 +20,8 @@ from hearth.operators.changes import (
 from hearth.operators.filters import filter_periods, filter_places, select_series
 from hearth.plans.panels import QUARTERLY_PANEL_SQL, build_quarterly_panel
 from hearth.schemas import (
-    ALL_TRANSACTIONS, METRO_LEVEL, NATION, NATION_LEVEL, PURCHASE_ONLY, SERIES_KEY, STATE_LEVEL,
-    TRADITIONAL,
+    METRO_LEVEL, NATION, NATION_LEVEL, PURCHASE_ONLY, SERIES_KEY, STATE_LEVEL, TRADITIONAL,
+    ALL_TRANSACTIONS,
 )
 
 # States of the standing watch list, as the analysts typed it: the misspelt
@@ -262,3 +262,16 @@ LEFT JOIN (SELECT yr, period, index_nsa FROM panel
            WHERE level = 'USA or Census Division' AND hpi_flavor = 'purchase-only'
              AND hpi_type = 'traditional' AND place_name = 'United States') n
 USING (yr, period)"""
+
+
+def regional_trends(spark: SparkSession, source_dir: str, start: str = "1991-01-01") -> DataFrame:
+    """Purchase-only index of the nation and each census division from ``start``, one column per place.
+
+    The wide table (one row per quarter date) is the data behind a regional
+    trend chart; the places are the fixed set of divisions and the nation.
+    """
+    from hearth.operators.joins import pivot_places
+    rows = select_series(build_quarterly_panel(spark, source_dir), level=NATION_LEVEL,
+                         flavor=PURCHASE_ONLY, hpi_type=TRADITIONAL)
+    rows = rows.withColumn("date", quarter_start()).where(F.col("date") >= F.lit(start).cast("date"))
+    return pivot_places(rows, "index_nsa", index=("date",)).orderBy("date")
