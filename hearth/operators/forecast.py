@@ -18,6 +18,8 @@ Everything is closed-form: reruns give the same numbers.
 
 from __future__ import annotations
 
+import calendar
+import datetime as dt
 import sys
 from collections.abc import Sequence
 
@@ -54,6 +56,15 @@ def _design(t: np.ndarray, quarter: np.ndarray, changepoints: np.ndarray) -> np.
     return np.column_stack(cols)
 
 
+def _days(values) -> np.ndarray:
+    return np.asarray(values, dtype="datetime64[D]").astype(np.int64)
+
+
+def _quarters(days: np.ndarray) -> np.ndarray:
+    months = days.astype("datetime64[D]").astype("datetime64[M]").astype(np.int64) % 12
+    return months // 3 + 1
+
+
 def fit_predict(history: pd.DataFrame, dates: pd.DataFrame) -> pd.DataFrame:
     """Fit one series' history ``(ds, y)`` and predict on ``dates`` (``ds``).
 
@@ -61,28 +72,30 @@ def fit_predict(history: pd.DataFrame, dates: pd.DataFrame) -> pd.DataFrame:
     predicted_upper_bounds``; all NULL when the history has fewer than eight
     points with a value.
     """
-    out = pd.DataFrame({"ds": dates["ds"].to_numpy()})
-    h = history.dropna(subset=["y"]).sort_values("ds")
-    if len(h) < MIN_POINTS:
-        for c in ("predicted_index", "predicted_lower_bounds", "predicted_upper_bounds"):
-            out[c] = np.nan
-        return out
-    day = np.array(pd.to_datetime(h["ds"]).to_numpy(), dtype="datetime64[D]").astype(np.int64)
-    t0, t1 = day.min(), day.max()
+    target = dates["ds"].to_numpy()
+    y_all = history["y"].to_numpy(dtype=float)
+    keep = ~np.isnan(y_all)
+    if int(keep.sum()) < MIN_POINTS:
+        empty = np.full(len(target), np.nan)
+        return pd.DataFrame({"ds": target, "predicted_index": empty,
+                             "predicted_lower_bounds": empty, "predicted_upper_bounds": empty})
+    day = _days(history["ds"].to_numpy()[keep])
+    order = np.argsort(day, kind="stable")
+    day = day[order]
+    y = y_all[keep][order]
+    t0, t1 = day[0], day[-1]
     span = float(max(t1 - t0, 1))
     t = (day - t0) / span
-    y = h["y"].to_numpy(dtype=float)
     scale = max(float(np.max(np.abs(y))), 1e-12)
     ys = y / scale
-    n_cp = int(min(MAX_CHANGEPOINTS, max(0, len(h) // 4)))
+    n_cp = int(min(MAX_CHANGEPOINTS, max(0, len(y) // 4)))
     cp_candidates = np.unique(t[t <= CHANGEPOINT_RANGE])
     if n_cp and len(cp_candidates) > 2:
         idx = np.linspace(1, len(cp_candidates) - 1, n_cp + 1)[:-1].round().astype(int)
         changepoints = np.unique(cp_candidates[idx])
     else:
         changepoints = np.array([])
-    quarter = pd.to_datetime(h["ds"]).dt.quarter.to_numpy()
-    x = _design(t, quarter, changepoints)
+    x = _design(t, _quarters(day), changepoints)
     k = len(changepoints)
     penalty = np.zeros(x.shape[1])
     penalty[2:2 + k] = np.sqrt(RIDGE)
@@ -90,38 +103,48 @@ def fit_predict(history: pd.DataFrame, dates: pd.DataFrame) -> pd.DataFrame:
     ya = np.concatenate([ys, np.zeros(x.shape[1])])
     beta, *_ = np.linalg.lstsq(xa, ya, rcond=None)
     resid = ys - x @ beta
-    dof = max(len(h) - x.shape[1], 1)
+    dof = max(len(y) - x.shape[1], 1)
     sigma2 = float(resid @ resid) / dof
     deltas = beta[2:2 + k]
     slope_var = float(np.mean(deltas ** 2)) if k else 0.0
 
-    dday = np.array(pd.to_datetime(out["ds"]).to_numpy(), dtype="datetime64[D]").astype(np.int64)
-    dt = (dday - t0) / span
-    dq = pd.to_datetime(out["ds"]).dt.quarter.to_numpy()
-    pred = _design(dt, dq, changepoints) @ beta
-    ahead = np.maximum(dt - 1.0, 0.0)
+    dday = _days(target)
+    dt_ = (dday - t0) / span
+    pred = _design(dt_, _quarters(dday), changepoints) @ beta
+    ahead = np.maximum(dt_ - 1.0, 0.0)
     # A change point is expected about every (1 / k) of the history; each
     # moves the slope by a draw with the fitted changes' variance.
     rate = k / CHANGEPOINT_RANGE if k else 0.0
     var = sigma2 + slope_var * rate * ahead ** 3 / 3.0
     half = Z80 * np.sqrt(var)
-    out["predicted_index"] = pred * scale
-    out["predicted_lower_bounds"] = (pred - half) * scale
-    out["predicted_upper_bounds"] = (pred + half) * scale
-    return out
+    return pd.DataFrame({"ds": target, "predicted_index": pred * scale,
+                         "predicted_lower_bounds": (pred - half) * scale,
+                         "predicted_upper_bounds": (pred + half) * scale})
+
+
+def quarter_ends_after_date(d: dt.date, count: int) -> list[dt.date]:
+    """The ``count`` earliest quarter-end dates strictly after ``d`` (as ``quarter_ends_after``)."""
+    year, month = d.year, ((d.month - 1) // 3 + 1) * 3
+    ends = []
+    while len(ends) < count:
+        end = dt.date(year, month, calendar.monthrange(year, month)[1])
+        if end > d:
+            ends.append(end)
+        month += 3
+        if month > 12:
+            year, month = year + 1, month - 12
+    return ends
 
 
 def forecast(history: DataFrame, keys: Sequence[str], periods: int = 12) -> DataFrame:
     """Forecast every series of ``history`` (``keys, ds, y``) on its dates plus ``periods`` ahead.
 
     Returns ``keys, ds, predicted_index, predicted_lower_bounds,
-    predicted_upper_bounds`` with one row per history date and future quarter end.
+    predicted_upper_bounds`` with one row per history date and per future
+    quarter end.  The history is read once: each series' future dates are
+    derived inside its own group.
     """
     keys = list(keys)
-    dates = future_dates(history, keys, periods).select(*keys, "ds", F.lit(None).cast("double")
-                                                        .alias("y"), F.lit(False).alias("_hist"))
-    hist = history.select(*keys, "ds", "y", F.lit(True).alias("_hist"))
-    rows = hist.unionByName(dates)
     types = {f.name: f.dataType for f in history.schema.fields}
     schema = T.StructType(
         [T.StructField(k, types[k]) for k in keys]
@@ -130,15 +153,19 @@ def forecast(history: DataFrame, keys: Sequence[str], periods: int = 12) -> Data
            ("predicted_index", "predicted_lower_bounds", "predicted_upper_bounds")])
 
     def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
-        hist_rows = pdf[pdf["_hist"]]
-        target = pdf[~pdf["_hist"]][["ds"]]
-        res = fit_predict(hist_rows[["ds", "y"]], target)
+        past = sorted(set(pdf["ds"].dropna()))
+        target = pd.DataFrame({"ds": past + quarter_ends_after_date(past[-1], periods)})
+        res = fit_predict(pdf, target)
         for k in keys:
-            res[k] = pdf[k].iloc[0]
-        res["ds"] = pd.to_datetime(res["ds"]).dt.date
+            res.insert(len(res.columns) - 4, k, pdf[k].iloc[0])
         return res[[f.name for f in schema.fields]]
 
+    rows = history.select(*keys, "ds", "y").where(F.col("ds").isNotNull())
     # Ship this module's model code with the function, so executors need
     # only NumPy and pandas, not this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return rows.groupBy(*keys).applyInPandas(per_series, schema)
+    # Fitting is CPU-bound while the rows are few bytes, so adaptive execution
+    # would pack all series into one task; spreading the series over the
+    # cluster's cores by key keeps the fits parallel (the grouping reuses it).
+    spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return spread.groupBy(*keys).applyInPandas(per_series, schema)

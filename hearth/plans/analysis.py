@@ -241,7 +241,7 @@ def approx_index_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_quartiles(hpi, "index_nsa", ["level", "hpi_flavor"])
 
 
-# ------------------------------------------------------------ reference SQL
+# --------------------------------------------- the same results in DuckDB SQL
 
 _PANEL_CTE = f"WITH panel AS MATERIALIZED ({QUARTERLY_PANEL_SQL})\n"
 

@@ -110,7 +110,7 @@ def forecast_vs_actual(spark: SparkSession, source_dir: str) -> DataFrame:
             .join(fc, ["place_name", "yr", "period"], "left"))
 
 
-# ------------------------------------------------------------ reference SQL
+# --------------------------------------------- the same results in DuckDB SQL
 
 _PANEL_CTE = f"WITH panel AS ({QUARTERLY_PANEL_SQL})\n"
 

@@ -149,7 +149,7 @@ def build_quarterly_panel_monthly_market(spark: SparkSession, source_dir: str) -
     return panel.select(*MONTHLY_PANEL_COLUMNS)
 
 
-# ------------------------------------------------------------ reference SQL
+# --------------------------------------------- the same results in DuckDB SQL
 
 # Reused building blocks (DuckDB).  Text rules match the Spark expressions:
 # dates must look like 'MMM d, yyyy' or 'yyyy-MM-dd' exactly, numbers drop

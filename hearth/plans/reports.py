@@ -169,7 +169,7 @@ def states_with_national_benchmark(spark: SparkSession, source_dir: str) -> Data
     return joined.select("place_name", "yr", "period", "index_nsa", "usa_index_nsa")
 
 
-# ------------------------------------------------------------ reference SQL
+# --------------------------------------------- the same results in DuckDB SQL
 
 _PANEL_CTE = f"WITH panel AS ({QUARTERLY_PANEL_SQL})\n"
 _STATE_PO4 = "level = 'State' AND hpi_flavor = 'purchase-only' AND period = 4"

@@ -117,3 +117,12 @@ def test_forecast_many_series_laws(spark):
     alone = forecast(hist.where("s = 'planted'").select("s", "ds", "y"), ["s"], 12).collect()
     assert sorted((r.ds, r.predicted_index) for r in alone) == sorted(
         (r.ds, r.predicted_index) for r in by["planted"])
+
+
+def test_forecast_dates_match_the_horizon_operator(spark):
+    from hearth.operators.forecast import future_dates
+    rows = [("a", d, v) for _, _, d, v in planted_series(30)]
+    hist = spark.createDataFrame(rows, "s string, ds date, y double")
+    got = sorted(r.ds for r in forecast(hist, ["s"], 12).collect())
+    want = sorted(r.ds for r in future_dates(hist, ["s"], 12).collect())
+    assert got == want and len(got) == 42
