@@ -17,7 +17,7 @@ from hearth.operators.ingest import (
 from hearth.operators.joins import join_quarterly
 from hearth.operators.market import quarterly_market, quarterly_mean, quarterly_rates
 from hearth.schemas import (
-    BENCHMARK_SYMBOL, HPI_COLUMNS, MARKET_COLUMNS, MARKET_DATASET, METRO_LEVEL,
+    BENCHMARK_SYMBOL, MARKET_COLUMNS, MARKET_DATASET, METRO_LEVEL,
     MONTHLY_PANEL_COLUMNS, PANEL_COLUMNS, POLICY_RATE_SERIES, PUERTO_RICO_LEVEL, STATE_LEVEL,
 )
 from hearth.sources.tables import (
@@ -86,39 +86,71 @@ def quarterly_rates_all_series(spark: SparkSession, source_dir: str,
 
 # ---------------------------------------------------------------- the panels
 
-def panel_hpi(spark: SparkSession, source_dir: str, levels: list[str] | None = None) -> DataFrame:
-    """Quarterly index rows for the panel.
+def panel_rows(hpi_typed: DataFrame, levels: list[str] | None = None) -> DataFrame:
+    """Quarterly index rows for a panel from typed index rows.
 
-    By default every level except Puerto Rico (NULL levels are already set
-    aside by ingest); with ``levels`` only those levels, matched exactly.
+    By default every level except Puerto Rico (NULL levels were set aside by
+    ingest); with ``levels`` only those levels, matched exactly.
     """
-    hpi = ingest_hpi(read_hpi_master(spark, source_dir)).rows
-    hpi = hpi.where(F.col("frequency") == "quarterly")
+    hpi = hpi_typed.where(F.col("frequency") == "quarterly")
     if levels is None:
-        return hpi.where(F.col("level") != PUERTO_RICO_LEVEL)
+        return hpi.where(F.col("level").isNotNull() & (F.col("level") != PUERTO_RICO_LEVEL))
     return hpi.where(F.col("level").isin(levels))
 
 
+def market_quarters(days: DataFrame, symbol: str = BENCHMARK_SYMBOL) -> DataFrame:
+    """One symbol's quarterly market columns from curated daily bars, one row per quarter."""
+    return (quarterly_market(days.where(F.col("symbol") == symbol))
+            .select("yr", "period", *MARKET_COLUMNS))
+
+
+def rate_quarters(rates_typed: DataFrame, series_id: str = POLICY_RATE_SERIES,
+                  start: str | None = None, end: str | None = None) -> DataFrame:
+    """One rate series' quarterly mean as ``fed_interest_rate``, one row per quarter."""
+    rates = rates_typed.where(F.col("series_id") == series_id)
+    return (quarterly_rates(rates, start, end)
+            .select("yr", "period", F.col("rate").alias("fed_interest_rate")))
+
+
+def assemble_panel(hpi_rows: DataFrame, market: DataFrame, rates: DataFrame,
+                   columns: list[str] = PANEL_COLUMNS) -> DataFrame:
+    """Index rows joined to quarterly market and rate tables on (yr, period), inner join.
+
+    A quarter without market or rate data drops out; index columns pass unchanged.
+    """
+    return join_quarterly(hpi_rows, market, rates).select(*columns)
+
+
+def panel_hpi(spark: SparkSession, source_dir: str, levels: list[str] | None = None) -> DataFrame:
+    """Quarterly index rows for the panel, read from the landed index table."""
+    return panel_rows(ingest_hpi(read_hpi_master(spark, source_dir)).rows, levels)
+
+
 def benchmark_quarters(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The benchmark symbol's quarterly market columns, one row per quarter."""
+    """The benchmark symbol's quarterly market columns, from the landed bars."""
     days = curate_bars(read_price_bars(spark, source_dir), symbols=[BENCHMARK_SYMBOL],
                        values=["open", "high", "low", "close"]).rows
-    return quarterly_market(days).select("yr", "period", *MARKET_COLUMNS)
+    return market_quarters(days)
 
 
 def policy_rate_quarters(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The policy rate's quarterly mean as ``fed_interest_rate``, one row per quarter."""
+    """The policy rate's quarterly mean as ``fed_interest_rate``, from the landed rates."""
     rates = read_rate_observations(spark, source_dir).where(
         F.col("series_id") == POLICY_RATE_SERIES)
-    return (quarterly_rates(ingest_rates(rates).rows)
-            .select("yr", "period", F.col("rate").alias("fed_interest_rate")))
+    return rate_quarters(ingest_rates(rates).rows)
 
 
 def monthly_market_quarters(spark: SparkSession, source_dir: str) -> DataFrame:
     """The monthly market dataset's unweighted quarterly mean as ``snp500_value``."""
     monthly = read_monthly_values(spark, source_dir).where(
         F.col("dataset_code") == MARKET_DATASET)
-    return (quarterly_mean(ingest_monthly(monthly).rows, start=MONTHLY_MARKET_START)
+    return monthly_quarters(ingest_monthly(monthly).rows)
+
+
+def monthly_quarters(monthly_typed: DataFrame, dataset: str = MARKET_DATASET) -> DataFrame:
+    """One monthly dataset's unweighted quarterly mean from 1975 on, as ``snp500_value``."""
+    rows = monthly_typed.where(F.col("dataset_code") == dataset)
+    return (quarterly_mean(rows, start=MONTHLY_MARKET_START)
             .select("yr", "period", F.col("mean_value").alias("snp500_value")))
 
 
@@ -127,26 +159,21 @@ def build_quarterly_panel(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Inner join on (yr, period): a quarter without market or rate data drops out.
     """
-    panel = join_quarterly(panel_hpi(spark, source_dir),
-                           benchmark_quarters(spark, source_dir),
-                           policy_rate_quarters(spark, source_dir))
-    return panel.select(*PANEL_COLUMNS)
+    return assemble_panel(panel_hpi(spark, source_dir), benchmark_quarters(spark, source_dir),
+                          policy_rate_quarters(spark, source_dir))
 
 
 def build_local_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """The quarterly panel for states and metro areas only."""
-    panel = join_quarterly(panel_hpi(spark, source_dir, levels=[STATE_LEVEL, METRO_LEVEL]),
-                           benchmark_quarters(spark, source_dir),
-                           policy_rate_quarters(spark, source_dir))
-    return panel.select(*PANEL_COLUMNS)
+    return assemble_panel(panel_hpi(spark, source_dir, levels=[STATE_LEVEL, METRO_LEVEL]),
+                          benchmark_quarters(spark, source_dir),
+                          policy_rate_quarters(spark, source_dir))
 
 
 def build_quarterly_panel_monthly_market(spark: SparkSession, source_dir: str) -> DataFrame:
     """The quarterly panel with the monthly market dataset's mean as its one market column."""
-    panel = join_quarterly(panel_hpi(spark, source_dir),
-                           monthly_market_quarters(spark, source_dir),
-                           policy_rate_quarters(spark, source_dir))
-    return panel.select(*MONTHLY_PANEL_COLUMNS)
+    return assemble_panel(panel_hpi(spark, source_dir), monthly_market_quarters(spark, source_dir),
+                          policy_rate_quarters(spark, source_dir), MONTHLY_PANEL_COLUMNS)
 
 
 # --------------------------------------------- the same results in DuckDB SQL

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import functions as F
 
 from hearth.functions import scalars
 from hearth.functions.stats import pearson
