@@ -55,17 +55,24 @@ def _process_batch(out_dir: str):
     out_dir = out_dir.rstrip("/")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
         parsed = parse_bars(batch)
         (parsed.where(F.col("trade_date").isNull()).drop("trade_date")
          .withColumn("reason", F.lit("Time is not a 'MMM d, yyyy' date"))
          .write.mode("overwrite").parquet(f"{out_dir}/quarantine/epoch={epoch_id}"))
         updates = latest_bar_per_day(parsed.where(F.col("trade_date").isNotNull()))
-        updates.write.mode("overwrite").parquet(f"{out_dir}/bar_updates/epoch={epoch_id}")
-        spark = batch.sparkSession
+        # Updates are partitioned by year, so re-aggregating the touched
+        # quarters reads only those years of every earlier batch.
+        (updates.withColumn("yr", F.year("trade_date"))
+         .write.mode("overwrite").partitionBy("yr")
+         .parquet(f"{out_dir}/bar_updates/epoch={epoch_id}"))
         written = spark.read.parquet(f"{out_dir}/bar_updates/epoch={epoch_id}")
-        touched = written.select("symbol", F.year("trade_date").alias("yr"),
-                                 F.quarter("trade_date").alias("period")).distinct()
-        days = read_stream_bars(spark, out_dir)
+        touched = written.select("symbol", "yr", F.quarter("trade_date").alias("period")).distinct()
+        years = [r.yr for r in written.select("yr").distinct().collect()]  # at most one per year
+        if not years:
+            return
+        history = spark.read.parquet(f"{out_dir}/bar_updates").where(F.col("yr").isin(years))
+        days = resolve_bars(history)
         days = days.join(touched, (days.symbol == touched.symbol)
                          & (F.year(days.trade_date) == touched.yr)
                          & (F.quarter(days.trade_date) == touched.period), "left_semi")
