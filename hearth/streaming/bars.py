@@ -63,7 +63,8 @@ def _process_batch(out_dir: str):
         updates = latest_bar_per_day(parsed.where(F.col("trade_date").isNotNull()))
         # Updates are partitioned by year, so re-aggregating the touched
         # quarters reads only those years of every earlier batch.
-        (updates.withColumn("yr", F.year("trade_date"))
+        # Clustering by year first writes one file per year rather than one per task and year.
+        (updates.withColumn("yr", F.year("trade_date")).repartition("yr")
          .write.mode("overwrite").partitionBy("yr")
          .parquet(f"{out_dir}/bar_updates/epoch={epoch_id}"))
         written = spark.read.parquet(f"{out_dir}/bar_updates/epoch={epoch_id}")
