@@ -45,6 +45,16 @@ def parse_iso_date(c: str | Column) -> Column:
     return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
 
 
+def parse_date(c: str | Column, fmt: str | None = None) -> Column:
+    """Text as a date: with ``fmt``, that pattern; otherwise ISO 'yyyy-MM-dd',
+    'MMM d, yyyy' or a bare year (its 1 January), whichever the text is."""
+    c = _col(c)
+    if fmt is not None:
+        return F.try_to_date(c, fmt)
+    return F.coalesce(parse_iso_date(c), parse_trade_date(c),
+                      F.when(c.rlike(r"^\d{4}$"), F.try_to_date(c, "yyyy")))
+
+
 def quarter_start(yr: str | Column = "yr", period: str | Column = "period") -> Column:
     """First day of the quarter: month 3 * period - 2, day 1."""
     return F.make_date(_col(yr), _col(period) * 3 - 2, F.lit(1))

@@ -118,3 +118,24 @@ def corr_series_matrix(long: DataFrame, names: Sequence[str], value: str,
                            F.struct(F.col("_r").alias(left), F.col("_l").alias(right))))
     return stats.select(F.explode(mirrored).alias("_p"), "n", "corr").select(
         F.col(f"_p.{left}").alias(left), F.col(f"_p.{right}").alias(right), "n", "corr")
+
+
+def corr_numeric(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Correlation matrix of every numeric column of ``df`` (outside ``by``), with counts."""
+    from pyspark.sql.types import NumericType
+    cols = [f.name for f in df.schema.fields
+            if isinstance(f.dataType, NumericType) and f.name not in by]
+    return corr_matrix(df, {c: F.col(c).cast("double") for c in cols}, by=by)
+
+
+def corr_since(df: DataFrame, variables: Sequence[str], starts: Sequence[str], date_col: str,
+               with_count: bool = False) -> DataFrame:
+    """The matrix of ``variables`` repeated over the rows dated on or after each start.
+
+    Rows are replicated once per start date they qualify for (a fixed, short
+    list), then one grouped aggregate computes every start's matrix.
+    """
+    starts_col = F.array(*[F.lit(s).cast("date") for s in starts])
+    rows = (df.withColumn("since_date", F.explode(starts_col))
+            .where(F.col(date_col) >= F.col("since_date")))
+    return corr_matrix(rows, list(variables), by=["since_date"], with_count=with_count)

@@ -71,6 +71,18 @@ def polynomial_pipeline(degree: int = 4) -> Pipeline:
     return Pipeline(stages=[_assembler(), scaler, expand, lr])
 
 
+def polynomial_features(df: DataFrame, degree: int = 4, inputs: Sequence[str] = FEATURES,
+                        output: str = "features") -> DataFrame:
+    """Add a vector of all monomials of ``inputs`` of degree 1 to ``degree`` (no constant).
+
+    Three inputs at degree 4 give 34 terms.  Terms are identified by their
+    exponents; their order in the vector is Spark's.
+    """
+    assembled = VectorAssembler(inputCols=list(inputs), outputCol="_poly_in").transform(df)
+    expanded = PolynomialExpansion(degree=degree, inputCol="_poly_in", outputCol=output)
+    return expanded.transform(assembled).drop("_poly_in")
+
+
 def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
     """Fit on the training rows; they are persisted for the solver's passes and released."""
     train = train.persist()

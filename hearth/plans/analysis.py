@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.functions.scalars import quarter_start
-from hearth.operators.correlation import corr_matrix, corr_series_matrix, corr_with_benchmark
+from hearth.operators.correlation import (
+    corr_matrix, corr_series_matrix, corr_since, corr_with_benchmark,
+)
 from hearth.operators.filters import complete_periods, select_series
 from hearth.operators.ingest import ingest_hpi
 from hearth.operators.joins import attach_benchmark, checked_broadcast
@@ -81,11 +83,8 @@ def corr_matrix_since(spark: SparkSession, source_dir: str,
                       starts: Sequence[str] = tuple(SINCE_DATES)) -> DataFrame:
     """The national purchase-only matrix repeated from each start date on."""
     rows = national_rows(build_quarterly_panel(spark, source_dir), PURCHASE_ONLY)
-    starts_col = F.array(*[F.lit(s).cast("date") for s in starts])
-    rows = (rows.withColumn("since_date", F.explode(starts_col))
-            .where(quarter_start() >= F.col("since_date")))
-    return corr_matrix(rows, ["index_sa", "index_nsa"] + MACRO_COLUMNS, by=["since_date"],
-                       with_count=False)
+    return corr_since(rows.withColumn("quarter_date", quarter_start()),
+                      ["index_sa", "index_nsa"] + MACRO_COLUMNS, starts, "quarter_date")
 
 
 def _series_names(df: DataFrame, col: str) -> list[str]:
