@@ -24,7 +24,9 @@ from hearth.operators.profile import (
     distinct_values, table_shape,
 )
 from hearth.operators.ranking import top_k
-from hearth.plans.panels import QUARTERLY_PANEL_SQL, build_quarterly_panel, quarterly_rates_all_series
+from hearth.plans.panels import (
+    HPI_TYPED_SQL, QUARTERLY_PANEL_SQL, build_quarterly_panel, quarterly_rates_all_series,
+)
 from hearth.schemas import (
     ALL_TRANSACTIONS, METRO_LEVEL, NATION, NATION_LEVEL, POLICY_RATE_SERIES, PURCHASE_ONLY,
     STATE_LEVEL, TRADITIONAL,
@@ -409,3 +411,38 @@ st AS (SELECT l, r, regr_count(y, x) AS n,
        FROM j GROUP BY l, r)
 SELECT a.name AS left_name, b.name AS right_name, coalesce(st.n, 0) AS n, st.corr
 FROM names a CROSS JOIN names b LEFT JOIN st ON st.l = a.name AND st.r = b.name"""
+
+
+def series_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per level and flavor of the typed index table: the latest quarter present and how many
+    quarterly series end before it, to flag stale series before publishing.
+
+    Each series' last (yr, period) is a grouped aggregate; the per-slice latest
+    is joined back and the series behind it are counted in a second aggregate.
+    """
+    hpi = ingest_hpi(read_hpi_master(spark, source_dir)).rows.where(
+        F.col("frequency") == "quarterly")
+    last = (hpi.groupBy("hpi_type", "hpi_flavor", "level", "place_name", "place_id")
+            .agg(F.max(F.col("yr") * 10 + F.col("period")).alias("last_q")))
+    latest = last.groupBy("level", "hpi_flavor").agg(F.max("last_q").alias("latest_q"))
+    # One row per level and flavor: a small side, broadcast after a size check.
+    joined = last.join(checked_broadcast(latest), ["level", "hpi_flavor"])
+    per_slice = joined.groupBy("level", "hpi_flavor", "latest_q").agg(
+        F.count(F.lit(1)).alias("n_series"),
+        F.count_if(F.col("last_q") < F.col("latest_q")).alias("n_behind"))
+    return per_slice.select(
+        "level", "hpi_flavor", (F.col("latest_q") / 10).cast("int").alias("latest_yr"),
+        (F.col("latest_q") % 10).cast("int").alias("latest_period"), "n_series", "n_behind")
+
+
+SERIES_FRESHNESS_SQL = f"""
+WITH h AS (SELECT * FROM ({HPI_TYPED_SQL}) WHERE frequency = 'quarterly'),
+last AS (SELECT hpi_type, hpi_flavor, level, place_name, place_id, max(yr * 10 + period) AS last_q
+         FROM h GROUP BY ALL),
+lat AS (SELECT level, hpi_flavor, max(last_q) AS latest_q FROM last GROUP BY ALL)
+SELECT l.level, l.hpi_flavor, CAST(lat.latest_q // 10 AS INTEGER) AS latest_yr,
+       CAST(lat.latest_q % 10 AS INTEGER) AS latest_period, count(*) AS n_series,
+       count(*) FILTER (WHERE l.last_q < lat.latest_q) AS n_behind
+FROM last l JOIN lat USING (level, hpi_flavor)
+GROUP BY l.level, l.hpi_flavor, lat.latest_q
+"""
