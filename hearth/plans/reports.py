@@ -18,6 +18,7 @@ from hearth.operators.changes import (
     pct_change_between, pct_change_forward, pct_change_prior, with_prior_change,
 )
 from hearth.operators.filters import filter_periods, filter_places, select_series
+from hearth.operators.joins import attach_benchmark, pivot_places
 from hearth.plans.panels import QUARTERLY_PANEL_SQL, build_quarterly_panel
 from hearth.schemas import (
     METRO_LEVEL, NATION, NATION_LEVEL, PURCHASE_ONLY, SERIES_KEY, STATE_LEVEL, TRADITIONAL,
@@ -160,7 +161,6 @@ def macro_series(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def states_with_national_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each state's purchase-only index beside the national index of the same quarter."""
-    from hearth.operators.joins import attach_benchmark
     panel = build_quarterly_panel(spark, source_dir)
     states = select_series(panel, level=STATE_LEVEL, flavor=PURCHASE_ONLY, hpi_type=TRADITIONAL)
     nation = select_series(panel, level=NATION_LEVEL, flavor=PURCHASE_ONLY, hpi_type=TRADITIONAL,
@@ -270,7 +270,6 @@ def regional_trends(spark: SparkSession, source_dir: str, start: str = "1991-01-
     The wide table (one row per quarter date) is the data behind a regional
     trend chart; the places are the fixed set of divisions and the nation.
     """
-    from hearth.operators.joins import pivot_places
     rows = select_series(build_quarterly_panel(spark, source_dir), level=NATION_LEVEL,
                          flavor=PURCHASE_ONLY, hpi_type=TRADITIONAL)
     rows = rows.withColumn("date", quarter_start()).where(F.col("date") >= F.lit(start).cast("date"))
