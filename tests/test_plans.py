@@ -95,3 +95,15 @@ def test_panel_view_and_parameterised_sql(spark):
                 yr=2008).first().n
     assert n == panels.build_quarterly_panel(spark, source_dir("sf0.001")).where(
         "yr = 2008 AND period = 4").count()
+
+
+def test_windows_are_partitioned_by_series(spark):
+    d = source_dir("sf0.001")
+    for job in (reports.state_yearly_change, reports.state_forward_change,
+                reports.series_yearly_change, reports.watchlist_changes):
+        plan = job(spark, d)._jdf.queryExecution().sparkPlan().toString()
+        windows = [line for line in plan.splitlines() if "Window [" in line]
+        assert windows, job.__name__
+        for line in windows:
+            # The partition spec follows the window expressions: it must name the series key.
+            assert "place_name" in line.split("],")[1], line
