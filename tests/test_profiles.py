@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -46,3 +47,28 @@ def test_regional_trends_is_one_row_per_quarter(spark):
     assert df.columns[0] == "date" and "United States" in df.columns
     dates = [r.date for r in df.select("date").collect()]
     assert dates == sorted(set(dates)) and str(dates[0]) >= "1991-01-01"
+
+
+def test_regional_trends_matches_a_pandas_pivot(spark):
+    from hearth.plans import panels
+    d = source_dir("sf0.01")
+    got = reports.regional_trends(spark, d).toPandas().set_index("date").sort_index()
+    p = panels.build_quarterly_panel(spark, d).where(
+        "level = 'USA or Census Division' AND hpi_flavor = 'purchase-only' "
+        "AND hpi_type = 'traditional'").toPandas()
+    p["date"] = [dt.date(y, 3 * q - 2, 1) for y, q in zip(p.yr, p.period)]
+    p = p[p.date >= dt.date(1991, 1, 1)]
+    want = p.pivot(index="date", columns="place_name", values="index_nsa").sort_index()
+    assert sorted(got.columns) == sorted(want.columns)
+    assert list(got.index) == list(want.index)
+    for c in want.columns:
+        a, b = got[c].to_numpy(dtype=float), want[c].to_numpy(dtype=float)
+        assert np.allclose(a, b, equal_nan=True)
+
+
+def test_panel_schema_lists_panel_columns_in_order(spark):
+    from hearth.schemas import PANEL
+    rows = analysis.panel_schema(spark, source_dir("sf0.001")).orderBy("position").collect()
+    assert [(r.position, r.col_name, r.data_type) for r in rows] == [
+        (i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(PANEL.fields)]
+    assert {r.data_type for r in rows} == {"string", "int", "double"}
