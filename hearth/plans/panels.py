@@ -17,9 +17,10 @@ from hearth.operators.ingest import (
 from hearth.operators.joins import join_quarterly
 from hearth.operators.market import quarterly_market, quarterly_mean, quarterly_rates
 from hearth.schemas import (
-    BENCHMARK_SYMBOL, MARKET_COLUMNS, MARKET_DATASET, METRO_LEVEL,
+    BENCHMARK_SYMBOL, HPI_COLUMNS, MARKET_COLUMNS, MARKET_DATASET, METRO_LEVEL,
     MONTHLY_PANEL_COLUMNS, PANEL_COLUMNS, POLICY_RATE_SERIES, PUERTO_RICO_LEVEL, STATE_LEVEL,
 )
+from hearth.sources.csv_files import read_hpi_csv, read_market_daily_csv, read_rate_series_csv
 from hearth.sources.tables import (
     read_hpi_master, read_monthly_values, read_price_bars, read_rate_observations,
 )
@@ -294,3 +295,25 @@ INGEST_HPI_MASTER_SQL = HPI_TYPED_SQL
 CURATE_DAILY_BARS_SQL = CURATED_BARS_SQL
 INGEST_RATE_OBSERVATIONS_SQL = RATES_TYPED_SQL
 INGEST_MONTHLY_VALUES_SQL = MONTHLY_TYPED_SQL
+
+
+def build_panel_from_csv(spark: SparkSession, hpi_path: str, daily_path: str, rate_path: str,
+                         levels: list[str] | None = None, rate_column: str = "FEDFUNDS") -> DataFrame:
+    """The quarterly panel from landed CSV files with headers.
+
+    ``hpi_path``: index rows; ``daily_path``: the benchmark's daily prices
+    (text numbers with thousands commas, 'MMM d, yyyy' dates; one row per
+    day, repeats counted once); ``rate_path``: ``DATE`` and the rate column,
+    '.' meaning missing.  Columns are bound by header name.
+    """
+    hpi = ingest_hpi(read_hpi_csv(spark, hpi_path).select(*HPI_COLUMNS)).rows
+    daily = (read_market_daily_csv(spark, daily_path)
+             .where(F.col("Time").isNotNull()).dropDuplicates(["Time"])
+             .select(F.col("Time").alias("trade_date"), F.col("Open").alias("open"),
+                     F.col("High").alias("high"), F.col("Low").alias("low"),
+                     F.col("Close").alias("close"), F.lit(BENCHMARK_SYMBOL).alias("symbol")))
+    rates = (read_rate_series_csv(spark, rate_path, value_col=rate_column)
+             .where(F.col("DATE").isNotNull() & F.col(rate_column).isNotNull())
+             .groupBy(F.lit(POLICY_RATE_SERIES).alias("series_id"), F.col("DATE").alias("obs_date"))
+             .agg(F.expr(f"avg(DISTINCT `{rate_column}`)").alias("value")))
+    return assemble_panel(panel_rows(hpi, levels), market_quarters(days=daily), rate_quarters(rates))

@@ -107,3 +107,29 @@ def test_windows_are_partitioned_by_series(spark):
         for line in windows:
             # The partition spec follows the window expressions: it must name the series key.
             assert "place_name" in line.split("],")[1], line
+
+
+def test_panel_from_csv_landing_equals_the_table_panel(spark):
+    from pyspark.sql import functions as F
+
+    d = source_dir("sf0.001")
+    folder = tempfile.mkdtemp(prefix="landing-")
+    hpi = spark.read.parquet(os.path.join(d, "hpi_master.parquet"))
+    hpi.coalesce(1).write.option("header", True).csv(os.path.join(folder, "hpi"))
+    days = panels.curate_daily_bars(spark, d).where("symbol = 'SPX'")
+    text = days.select(*[F.format_number(c, 2).alias(n) for c, n in
+                         (("open", "Open"), ("close", "Close"), ("high", "High"), ("low", "Low"),
+                          ("adj_close", "Adj_Close"))],
+                       F.coalesce(F.format_number("volume", 0), F.lit("-")).alias("Volume"),
+                       F.date_format("trade_date", "MMM dd, yyyy").alias("Time"))
+    text.coalesce(1).write.option("header", True).csv(os.path.join(folder, "daily"))
+    rates = panels.ingest_rate_observations(spark, d).where("series_id = 'FEDFUNDS'").select(
+        F.date_format("obs_date", "yyyy-MM-dd").alias("DATE"),
+        F.col("value").cast("string").alias("FEDFUNDS"))
+    rates.unionByName(spark.createDataFrame([("1974-06-01", ".")], "DATE string, FEDFUNDS string")) \
+        .coalesce(1).write.option("header", True).csv(os.path.join(folder, "rate"))
+    got = panels.build_panel_from_csv(spark, os.path.join(folder, "hpi"), os.path.join(folder, "daily"),
+                                      os.path.join(folder, "rate"))
+    want = panels.build_quarterly_panel(spark, d)
+    # Prices were rendered with two decimals, which the scraped text already had.
+    assert_same_rows(got.collect(), want.collect())
