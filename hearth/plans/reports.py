@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearth.functions.scalars import quarter_start
@@ -18,7 +18,8 @@ from hearth.operators.changes import (
     pct_change_between, pct_change_forward, pct_change_prior, with_prior_change,
 )
 from hearth.operators.filters import filter_periods, filter_places, select_series
-from hearth.operators.joins import attach_benchmark, pivot_places
+from hearth.operators.joins import attach_benchmark, checked_broadcast, pivot_places
+from hearth.operators.ranking import top_k_per_group
 from hearth.plans.panels import QUARTERLY_PANEL_SQL, build_quarterly_panel
 from hearth.schemas import (
     METRO_LEVEL, NATION, NATION_LEVEL, PURCHASE_ONLY, SERIES_KEY, STATE_LEVEL, TRADITIONAL,
@@ -169,6 +170,43 @@ def states_with_national_benchmark(spark: SparkSession, source_dir: str) -> Data
     return joined.select("place_name", "yr", "period", "index_nsa", "usa_index_nsa")
 
 
+def state_change_vs_rate_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each state's fourth-quarter purchase-only change on its previous year beside the
+    policy rate's change over the same years, in percentage points, to study rate sensitivity.
+
+    The rate of a year is its fourth-quarter rate; its change is taken between
+    the same two years as the state's (the state's previous row, even across
+    a gap).  The rate table has one row per year, so it is broadcast after a
+    size check.
+    """
+    rows = state_slice(build_quarterly_panel(spark, source_dir))
+    changes = with_prior_change(rows).withColumn(
+        "prev_yr", F.lag("yr").over(Window.partitionBy(*SERIES_KEY).orderBy("yr")))
+    rate = (rows.select("yr", "fed_interest_rate").distinct()
+            .select(F.col("yr").alias("r_yr"), F.col("fed_interest_rate").alias("r")))
+    rate = checked_broadcast(rate)
+    now = rate.select(F.col("r_yr").alias("yr"), F.col("r").alias("rate"))
+    before = rate.select(F.col("r_yr").alias("prev_yr"), F.col("r").alias("prev_rate"))
+    joined = changes.join(now, "yr", "left").join(before, "prev_yr", "left")
+    return joined.select("place_name", "yr", "pct_diff_to_prior_year",
+                         (F.col("rate") - F.col("prev_rate")).alias("rate_change"))
+
+
+def metro_yearly_change_leaders(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """Per year, the ``k`` metro areas with the largest and the ``k`` with the smallest
+    fourth-quarter all-transactions change on their previous year (a top-k report)."""
+    rows = select_series(build_quarterly_panel(spark, source_dir), level=METRO_LEVEL,
+                         flavor=ALL_TRANSACTIONS, hpi_type=TRADITIONAL, period=4)
+    changes = with_prior_change(rows).select("place_id", "place_name", "yr",
+                                             "pct_diff_to_prior_year")
+    top = top_k_per_group(changes, ["yr"], k, "pct_diff_to_prior_year", "place_id", highest=True)
+    bottom = top_k_per_group(changes, ["yr"], k, "pct_diff_to_prior_year", "place_id",
+                             highest=False)
+    return (top.withColumn("side", F.lit("largest"))
+            .unionByName(bottom.withColumn("side", F.lit("smallest")))
+            .select("yr", "side", "rank", "place_id", "place_name", "pct_diff_to_prior_year"))
+
+
 # --------------------------------------------- the same results in DuckDB SQL
 
 _PANEL_CTE = f"WITH panel AS ({QUARTERLY_PANEL_SQL})\n"
@@ -274,3 +312,25 @@ def regional_trends(spark: SparkSession, source_dir: str, start: str = "1991-01-
                          flavor=PURCHASE_ONLY, hpi_type=TRADITIONAL)
     rows = rows.withColumn("date", quarter_start()).where(F.col("date") >= F.lit(start).cast("date"))
     return pivot_places(rows, "index_nsa", index=("date",)).orderBy("date")
+
+STATE_CHANGE_VS_RATE_CHANGE_SQL = _PANEL_CTE + f"""
+, s AS (SELECT * FROM panel WHERE {_STATE_PO4}),
+c AS (SELECT place_name, yr, {_PRIOR_CHANGE} AS pct_diff_to_prior_year,
+             lag(yr) OVER (PARTITION BY place_name ORDER BY yr) AS prev_yr FROM s),
+r AS (SELECT DISTINCT yr, fed_interest_rate FROM s)
+SELECT c.place_name, c.yr, c.pct_diff_to_prior_year, r1.fed_interest_rate - r0.fed_interest_rate AS rate_change
+FROM c LEFT JOIN r r1 ON r1.yr = c.yr LEFT JOIN r r0 ON r0.yr = c.prev_yr"""
+
+METRO_YEARLY_CHANGE_LEADERS_SQL = _PANEL_CTE + """
+, c AS (SELECT place_id, place_name, yr,
+               100.0 * (index_nsa - lag(index_nsa) OVER w) / NULLIF(lag(index_nsa) OVER w, 0) AS pct
+        FROM panel WHERE level = 'MSA' AND hpi_flavor = 'all-transactions' AND hpi_type = 'traditional'
+          AND period = 4
+        WINDOW w AS (PARTITION BY place_id, place_name ORDER BY yr))
+SELECT yr, side, CAST(rk AS INTEGER) AS rank, place_id, place_name, pct AS pct_diff_to_prior_year FROM (
+  SELECT *, 'largest' AS side, row_number() OVER (PARTITION BY yr ORDER BY pct DESC, place_id) AS rk
+  FROM c WHERE pct IS NOT NULL
+  UNION ALL
+  SELECT *, 'smallest' AS side, row_number() OVER (PARTITION BY yr ORDER BY pct ASC, place_id) AS rk
+  FROM c WHERE pct IS NOT NULL)
+WHERE rk <= 5"""

@@ -80,3 +80,19 @@ def test_polynomial_features_term_count(spark):
     v = polynomial_features(df, 4).first().features
     assert len(v) == 34
     assert sorted(np.round(v.toArray(), 6))[-1] == 81.0
+
+
+def test_top_k_per_group_matches_brute_force_with_a_hot_group(spark):
+    from hearth.operators.ranking import top_k_per_group
+    rng = np.random.default_rng(9)
+    # Group "hot" holds most rows; scores repeat so ties must break by id.
+    rows = [("hot" if i % 10 else f"g{i % 7}", f"id{i:05d}", float(rng.integers(0, 50)))
+            for i in range(3000)] + [("hot", "idnull", None)]
+    df = spark.createDataFrame(rows, "g string, id string, s double")
+    got = {(r.g, r["rank"]): r.id for r in top_k_per_group(df, ["g"], 4, "s", "id", buckets=8).collect()}
+    pdf = pd.DataFrame(rows, columns=["g", "id", "s"]).dropna()
+    for g, part in pdf.groupby("g"):
+        best = part.sort_values(["s", "id"], ascending=[False, True]).head(4)
+        for rank, ident in enumerate(best.id, start=1):
+            assert got[(g, rank)] == ident
+    assert len(got) == 4 * pdf.g.nunique()
