@@ -46,3 +46,18 @@ def test_stream_matches_batch_with_late_rows_and_restart(spark):
                      expected.select(read_stream_bars(spark, out).columns).collect())
     assert_same_rows(read_stream_quarters(spark, out).collect(),
                      quarterly_market(expected).collect())
+
+
+def test_snapshots_leave_the_result_unchanged(spark):
+    bars = read_price_bars(spark, source_dir("sf0.001"))
+    land = tempfile.mkdtemp(prefix="land-")
+    write_batches(spark, bars, land, 4)
+    out = tempfile.mkdtemp(prefix="stream-")
+    run_bar_stream(spark, land, out, max_files_per_trigger=1, file_glob="bars-*.parquet",
+                   snapshot_every=2)
+    assert sorted(os.listdir(os.path.join(out, "snapshots"))) == ["upto=1", "upto=3"]
+    expected = curate_bars(bars).rows
+    got = read_stream_bars(spark, out)
+    assert_same_rows(got.collect(), expected.select(got.columns).collect())
+    assert_same_rows(read_stream_quarters(spark, out).collect(),
+                     quarterly_market(expected).collect())
