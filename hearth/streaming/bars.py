@@ -96,7 +96,7 @@ def _write_snapshot(spark: SparkSession, out_dir: str, epoch_id: int) -> None:
     fs = final.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(final):
         return
-    tmp = f"{out_dir}/snapshots/_tmp-upto={epoch_id}-{uuid.uuid4().hex[:12]}"
+    tmp = f"{out_dir}/snapshots/_tmp-upto-{epoch_id}-{uuid.uuid4().hex[:12]}"
     (resolve_bars(_bar_history(spark, out_dir)).withColumn("yr", F.year("trade_date"))
      .repartition("yr").write.partitionBy("yr").parquet(tmp))
     if not fs.rename(Path(tmp), final):
