@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from hearth.functions.stats import pair_count, pearson
+from hearth.operators.filters import complete_periods
+from hearth.operators.joins import attach_benchmark, checked_broadcast
 
 
 def corr_pair(df: DataFrame, x: str, y: str, by: Sequence[str] = (),
@@ -139,3 +141,31 @@ def corr_since(df: DataFrame, variables: Sequence[str], starts: Sequence[str], d
     rows = (df.withColumn("since_date", F.explode(starts_col))
             .where(F.col(date_col) >= F.col("since_date")))
     return corr_matrix(rows, list(variables), by=["since_date"], with_count=with_count)
+
+
+def corr_benchmark_complete(series: DataFrame, benchmark: DataFrame, key: Sequence[str],
+                            value: str = "index_nsa",
+                            periods: Sequence[str] = ("yr", "period")) -> DataFrame:
+    """Each series against the benchmark over the periods where every series and the
+    benchmark have a value; ``n`` is the number of such periods (possibly 0).
+
+    ``series`` holds many series told apart by ``key``; ``benchmark`` one
+    value per period.  The complete periods are found with grouped counts (no
+    pairs of series are formed) and, being bounded by the calendar, are
+    broadcast after a size check; one grouped aggregate then gives every
+    series' coefficient.  Every series keeps a row.
+    """
+    periods = list(periods)
+    n_series = series.select(F.count_distinct(*[F.col(k) for k in key]).alias("n")).first()["n"]
+    long = (series.select(*[F.col(k).cast("string").alias(f"_k{i}") for i, k in enumerate(key)],
+                          *periods, F.col(value).alias("_v"))
+            .unionByName(benchmark.select(*[F.lit("\u0000benchmark").alias(f"_k{i}")
+                                            for i in range(len(key))],
+                                          *periods, F.col(value).alias("_v"))))
+    complete = complete_periods(long, [f"_k{i}" for i in range(len(key))], "_v", periods,
+                                n_series=n_series + 1).select(*periods, F.lit(True).alias("_complete"))
+    aligned = attach_benchmark(series, benchmark, value, "_bench", on=periods)
+    aligned = aligned.join(checked_broadcast(complete), periods, "left")
+    inside = F.coalesce(F.col("_complete"), F.lit(False))
+    x, y = F.when(inside, F.col(value)), F.when(inside, F.col("_bench"))
+    return aligned.groupBy(*key).agg(pair_count(x, y).alias("n"), pearson(x, y).alias("corr"))

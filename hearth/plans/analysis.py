@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.functions.scalars import quarter_start
-from hearth.functions.stats import pair_count, pearson
+from hearth.functions.stats import pearson
 from hearth.operators.correlation import (
-    corr_matrix, corr_series_matrix, corr_since, corr_with_benchmark,
+    corr_benchmark_complete, corr_matrix, corr_series_matrix, corr_since, corr_with_benchmark,
 )
 from hearth.operators.filters import complete_periods, select_series
 from hearth.operators.ingest import ingest_hpi
@@ -193,15 +193,7 @@ def complete_metro_quarters(spark: SparkSession, source_dir: str) -> DataFrame:
 def corr_metros_vs_nation_complete(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each metro area against the nation over the quarters where every series has a value."""
     metros, nation = _metros_and_nation(build_quarterly_panel(spark, source_dir))
-    complete = _complete_quarters(metros, nation).select(
-        "yr", "period", F.lit(True).alias("_complete"))
-    aligned = attach_benchmark(metros, nation, "index_nsa", "usa_index_nsa")
-    aligned = aligned.join(checked_broadcast(complete), ["yr", "period"], "left")
-    in_complete = F.coalesce(F.col("_complete"), F.lit(False))
-    x = F.when(in_complete, F.col("index_nsa"))
-    y = F.when(in_complete, F.col("usa_index_nsa"))
-    return aligned.groupBy("place_id", "place_name").agg(
-        pair_count(x, y).alias("n"), pearson(x, y).alias("corr"))
+    return corr_benchmark_complete(metros, nation, ["place_id", "place_name"])
 
 
 # ------------------------------------------------------------------ profiles

@@ -64,3 +64,25 @@ def test_complete_periods_requires_every_series(spark):
     long = spark.createDataFrame(rows, "s string, yr int, period int, v double")
     got = [(r.yr, r.period, r.n_series) for r in complete_periods(long, ["s"], "v").collect()]
     assert got == [(1, 1, 2)]
+
+
+def test_benchmark_correlation_pair_by_pair_and_on_complete_periods(spark):
+    from hearth.operators.correlation import corr_benchmark_complete, corr_with_benchmark
+    from hearth.operators.joins import attach_benchmark
+    nation = spark.createDataFrame([(2000, q, float(q)) for q in range(1, 6)],
+                                   "yr int, period int, index_nsa double")
+    places = {"A": [2, 4, 6, 8, 10], "B": [5, 3, 4, 1, 2], "C": [None, None, 1, 3, 2],
+              "D": [7, 7, 7, 7, 7]}
+    rows = [(p, 2000, q + 1, float(v) if v is not None else None)
+            for p, vals in places.items() for q, v in enumerate(vals)]
+    series = spark.createDataFrame(rows, "place_name string, yr int, period int, index_nsa double")
+    pairwise = {r.place_name: r.corr for r in corr_with_benchmark(
+        attach_benchmark(series, nation, "index_nsa", "usa"), "index_nsa", "usa",
+        ["place_name"]).collect()}
+    assert math.isclose(pairwise["A"], 1.0) and math.isclose(pairwise["B"], -0.8)
+    assert math.isclose(pairwise["C"], 0.5) and pairwise["D"] is None
+    complete = {r.place_name: (r.n, r.corr)
+                for r in corr_benchmark_complete(series, nation, ["place_name"]).collect()}
+    assert complete["A"][0] == 3 and math.isclose(complete["A"][1], 1.0)
+    assert math.isclose(complete["B"][1], -0.6546536707, rel_tol=1e-9)
+    assert math.isclose(complete["C"][1], 0.5) and complete["D"][1] is None
