@@ -133,3 +133,19 @@ def test_panel_from_csv_landing_equals_the_table_panel(spark):
     want = panels.build_quarterly_panel(spark, d)
     # Prices were rendered with two decimals, which the scraped text already had.
     assert_same_rows(got.collect(), want.collect())
+
+
+def test_only_forecasts_run_python_on_executors(spark):
+    from hearth.plans import analysis, documents, models
+
+    d = source_dir("sf0.001")
+    jvm_only = [documents.parse_treasury_payloads, documents.parse_candle_payloads,
+                documents.extract_page_cells, documents.pages_to_daily_bars,
+                analysis.corr_states_matrix, analysis.corr_numeric_panel,
+                analysis.corr_metros_vs_nation_complete, reports.metro_yearly_change_leaders,
+                models.split_train_test, models.future_quarter_dates]
+    for job in jvm_only:
+        plan = job(spark, d)._jdf.queryExecution().sparkPlan().toString()
+        assert "Python" not in plan and "InPandas" not in plan, job.__name__
+    plan = models.forecast_national_index(spark, d)._jdf.queryExecution().sparkPlan().toString()
+    assert "FlatMapGroupsInPandas" in plan
