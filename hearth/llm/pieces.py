@@ -6,12 +6,13 @@ text it gives a lattice of all segmentations, and the encoding is the lattice's
 tropical semiring (weights add along a path, the least total wins).
 
 Unigram vocabularies weigh a piece by its negative log-probability.  Merge vocabularies have no such
-weights: a segmentation is right exactly if merging any two neighbours from their characters up gives
-those two back, so the step between two pieces weighs nothing then, and infinitely much otherwise.
+weights: a segmentation is right exactly if no merge reaches over any of its borders, so the step between
+two pieces weighs nothing if none does, and infinitely much otherwise.
 """
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections.abc import Iterator
@@ -24,8 +25,9 @@ from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
 NO_PIECE = -1
-KEPT_WORDS = 300_000
+KEPT_WORDS = 200_000
 KEPT_STEPS = 1_000_000
+BYTES_WEIGHT = 1e6
 MODEL_FILE = "piece_bpe_32k.model"
 
 
@@ -43,9 +45,11 @@ class PieceTransducer(dict):
         self.arcs = {p[:n]: NO_PIECE for p, is_normal in zip(pieces, normal) if is_normal for n in range(1, len(p))}
         self.arcs.update((p, i) for i, (p, is_normal) in enumerate(zip(pieces, normal)) if is_normal)
         self.steps: dict[tuple[int, int], bool] = {}
+        self.edges: dict[tuple[int, int], list[tuple[str, float]]] = {}
         # No piece reaches over these places, so what lies between them can be encoded by itself.
         inner = any(SPACE in p.lstrip(SPACE) for p in self.arcs)
         line = any("\n" in p for p in self.arcs)
+        self.plain_words = not inner and not line
         self.words = re.compile(r"(?s).+" if inner or line else rf"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
     def __reduce__(self):
@@ -58,62 +62,117 @@ class PieceTransducer(dict):
             self[word] = path
         return path
 
-    def _merged(self, text: str) -> list[str]:
-        """Merge neighbours from single characters up, the best-scored piece first, then the leftmost."""
-        parts = list(text)
-        while True:
+    def _last_merge(self, piece: str) -> tuple[str, str] | None:
+        """The two parts that are merged last when a piece is built from its characters.
+
+        Neighbours are merged by the best score of what they give, then from the left.
+        """
+        parts = list(piece)
+        while len(parts) > 2:
             best = max(((self.scores[i], -at) for at in range(len(parts) - 1)
                         if (i := self.arcs.get(parts[at] + parts[at + 1], NO_PIECE)) >= 0), default=None)
             if best is None:
-                return parts
+                return None
             at = -best[1]
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        return (parts[0], parts[1]) if len(parts) == 2 else None
+
+    def _edge(self, piece: int, side: int) -> list[tuple[str, float]]:
+        """What stands at a piece's left (0) or right (1) edge while it is built, and until which score.
+
+        Parts always have better scores than what they are merged into, so merges run from good to bad
+        scores, and each part stays until the merge that takes it up.
+        """
+        found = self.edges.get((piece, side))
+        if found is None:
+            text, until, found = self.pieces[piece], -math.inf, []
+            while True:
+                found.append((text, until))
+                parts = self._last_merge(text)
+                if parts is None:
+                    break
+                text, until = parts[side], self.scores[self.arcs[text]]
+            self.edges[piece, side] = found
+        return found
 
     def _may_follow(self, left: int, right: int) -> bool:
+        """Whether no merge reaches over the border between two pieces."""
         if left == NO_PIECE:
             return True
         found = self.steps.get((left, right))
         if found is None:
-            pair = [self.pieces[left], self.pieces[right]]
-            found = self._merged(pair[0] + pair[1]) == pair
+            found = True
+            for a, a_until in self._edge(left, 1):
+                for b, b_until in self._edge(right, 0):
+                    both = self.arcs.get(a + b, NO_PIECE)
+                    # Of two equal merges the left one comes first.
+                    if both != NO_PIECE and self.scores[both] > a_until and self.scores[both] >= b_until:
+                        found = False
             if len(self.steps) < KEPT_STEPS:
                 self.steps[left, right] = found
         return found
 
     def shortest_path(self, word: str) -> tuple[int, ...]:
         """Ids along the best path through the lattice of a normalised word."""
-        size, arcs = len(word), self.arcs
+        path = self._open_path(word) if self.merges else self._least_path(word)
+        return tuple(chain.from_iterable([piece] if piece != NO_PIECE else [self.byte_ids[b] for b in word[at].encode()]
+                                         for at, piece in path))
+
+    def _pieces_at(self, word: str, at: int) -> list[tuple[int, int]]:
+        """Arcs out of a place: where they end and their piece, the longest last."""
+        found, get = [], self.arcs.get
+        for end in range(at + 1, len(word) + 1):
+            piece = get(word[at:end])
+            if piece is None:
+                break
+            if piece != NO_PIECE:
+                found.append((end, piece))
+        if not found or found[0][0] > at + 1:
+            found.insert(0, (at + 1, NO_PIECE))
+        return found
+
+    def _open_path(self, word: str) -> list[tuple[int, int]]:
+        """The only path whose steps all weigh nothing, searched from the longest pieces on."""
+        size, path, open_, dead = len(word), [], [self._pieces_at(word, 0)] if word else [], set()
+        at, last = 0, NO_PIECE
+        while at < size:
+            if open_[-1]:
+                end, piece = open_[-1].pop()
+                if (end, piece) not in dead and self._may_follow(last, piece):
+                    path.append((at, piece))
+                    at, last = end, piece
+                    if at < size:
+                        open_.append(self._pieces_at(word, at))
+            else:
+                dead.add((at, last))
+                open_.pop()
+                at = path.pop()[0]
+                last = path[-1][1] if path else NO_PIECE
+        return path
+
+    def _least_path(self, word: str) -> list[tuple[int, int]]:
         #: For each place, the least weight to get there, where the last step began, and its piece.
-        best: list[tuple[float, int, int] | None] = [(0.0, 0, NO_PIECE), *[None] * size]
-        for at in range(size):
-            if best[at] is None:
-                continue
-            weight, _, last = best[at]
-            for end in range(at + 1, size + 1):
-                piece = arcs.get(word[at:end])
-                if piece is None:
-                    break
-                if piece == NO_PIECE:
-                    continue
-                if self.merges:
-                    if best[end] is None and self._may_follow(last, piece):
-                        best[end] = (0.0, at, piece)
-                elif best[end] is None or weight - self.scores[piece] < best[end][0]:
-                    best[end] = (weight - self.scores[piece], at, piece)
-            if best[at + 1] is None and arcs.get(word[at], NO_PIECE) == NO_PIECE:
-                best[at + 1] = (weight, at, NO_PIECE)
-        path: list[int] = []
-        end = size
+        best = [(0.0, 0, NO_PIECE), *[(math.inf, 0, NO_PIECE)] * len(word)]
+        for at in range(len(word)):
+            for end, piece in self._pieces_at(word, at):
+                weight = best[at][0] + (BYTES_WEIGHT if piece == NO_PIECE else -self.scores[piece])
+                if weight < best[end][0]:
+                    best[end] = (weight, at, piece)
+        path, end = [], len(word)
         while end:
             _, at, piece = best[end]
-            path += [piece] if piece != NO_PIECE else [self.byte_ids[b] for b in reversed(word[at].encode())]
+            path.append((at, piece))
             end = at
-        return tuple(reversed(path))
+        return path[::-1]
 
     def encode(self, text: str) -> list[int]:
         if not text:
             return []
-        return list(chain.from_iterable(map(self.__getitem__, self.words.findall(SPACE + text.replace(" ", SPACE)))))
+        if self.plain_words and text[0] != " " and "  " not in text and SPACE not in text:
+            words = (SPACE + text.replace(" ", f" {SPACE}").replace("\n", " \n ")).split(" ")
+        else:
+            words = self.words.findall(SPACE + text.replace(" ", SPACE))
+        return list(chain.from_iterable(map(self.__getitem__, words)))
 
     def decode(self, ids: list[int]) -> str:
         """The text of the ids; bytes that form no character become replacement characters."""

@@ -25,7 +25,7 @@ from hearth.llm.common import checkpointed, text_pieces
 
 GRAM = 16
 LONGEST_STRETCH = 1024
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 
 _random = np.random.default_rng(20)
 _BYTE_CODES = _random.integers(1, 2**63, size=(2, 256), dtype=np.uint64) | np.uint64(1)
@@ -105,26 +105,47 @@ class Stretches:
         self.place = self.first - (ends - sizes)[self.text]
 
 
-def longest_previous_factors(data: np.ndarray, starts: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+INDEX_BITS = 21
+
+
+def _ranked(keys: np.ndarray) -> np.ndarray:
+    """Dense ranks of keys below 2**42."""
+    if len(keys) >> INDEX_BITS:
+        return np.unique(keys, return_inverse=True)[1].astype(np.uint64)
+    # Sorting key and index as one number is several times faster than sorting indices.
+    packed = np.sort((keys << np.uint64(INDEX_BITS)) | np.arange(len(keys), dtype=np.uint64))
+    high = packed >> np.uint64(INDEX_BITS)
+    ranks = np.empty(len(keys), np.uint64)
+    ranks[packed & np.uint64((1 << INDEX_BITS) - 1)] = np.cumsum(np.append(False, high[1:] != high[:-1]))
+    return ranks
+
+
+def _paired(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return _ranked((first << np.uint64(INDEX_BITS)) | second) if not len(first) >> INDEX_BITS else _ranked(
+        first * np.uint64(len(first) + 1) + second)
+
+
+def longest_previous_factors(data: np.ndarray, starts: np.ndarray, limit: int, only_full: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """For each start (ascending), the length of its longest match with an earlier start, and that start.
 
-    Matches are measured up to ``limit`` bytes, which must be inside ``data`` from every start.  Suffixes
-    are ranked by their first 8, 16, 32 ... bytes; the ranks also give the common prefix of any two.
+    Matches are measured up to ``limit`` (4 or more) bytes, which must be inside ``data`` from every start.
+    Suffixes are ranked by their first 4, 8, 16 ... bytes; the ranks also give the common prefix of any
+    two.  With ``only_full``, matches shorter than ``limit`` are not measured and count as 0.
     """
     padded = np.concatenate([data, np.zeros(limit, np.uint8)]).astype(np.uint64)
     word, span = padded, 1
-    while span < min(8, limit // 2 + 1) and 2 * span <= limit:
+    while span < 4:
         word = (word[:-span] << np.uint64(8 * span)) | word[span:]
         span *= 2
-    ranks = [(span, np.unique(word, return_inverse=True)[1])]
+    ranks = [(span, _ranked(word))]
     while 2 * span <= limit:
         rank = ranks[-1][1]
-        pair = rank[:-span].astype(np.uint64) * np.uint64(len(rank)) + rank[span:].astype(np.uint64)
+        ranks.append((2 * span, _paired(rank[:-span], rank[span:])))
         span *= 2
-        ranks.append((span, np.unique(pair, return_inverse=True)[1]))
     rank = ranks[-1][1]
-    order = np.lexsort((starts, rank[starts + limit - span], rank[starts]))
-    position, size = starts[order], len(order)
+    full = _paired(rank[starts], rank[starts + limit - span])
+    order = np.argsort(full, kind="stable")
+    full, position, size = full[order], starts[order], len(order)
 
     def nearest_smaller(direction: int) -> np.ndarray:
         """Index in suffix order of the nearest entry on one side with a smaller text position."""
@@ -141,25 +162,20 @@ def longest_previous_factors(data: np.ndarray, starts: np.ndarray, limit: int) -
     def common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Length of the common prefix of the suffixes at two positions."""
         same = np.zeros(len(a), np.int64)
-        last = rank[a + limit - span] == rank[b + limit - span]
-        whole = (rank[a] == rank[b]) & last
-        for step, level in reversed(ranks):
-            fits = ~whole & (same + step <= limit)
-            at = np.flatnonzero(fits)
+        for step, level in [*reversed(ranks), *[(1, padded)] * 3]:
+            at = np.flatnonzero(same + step <= limit)
             at = at[level[a[at] + same[at]] == level[b[at] + same[at]]]
             same[at] += step
-        for _ in range(ranks[0][0] - 1):
-            at = np.flatnonzero(~whole & (same < limit))
-            at = at[padded[a[at] + same[at]] == padded[b[at] + same[at]]]
-            same[at] += 1
-        same[whole] = limit
         return same
 
     best, source = np.zeros(size, np.int64), np.full(size, -1)
     for direction in (-1, 1):
         near = nearest_smaller(direction)
-        has = np.flatnonzero(near >= 0)
-        found = common(position[has], position[near[has]])
+        has = np.flatnonzero((near >= 0) & (best < limit))
+        equal = full[has] == full[near[has]]
+        found = np.where(equal, limit, 0)
+        if not only_full:
+            found[~equal] = common(position[has[~equal]], position[near[has[~equal]]])
         longer = found > best[has]
         best[has[longer]] = found[longer]
         source[has[longer]] = position[near[has[longer]]]
@@ -196,7 +212,7 @@ def _sorted_matches(batches: Iterator[pa.RecordBatch], length: int, keep_first:
         counts = sizes - length + 1
         owner = np.repeat(np.arange(len(texts)), counts)
         starts = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + begins[owner]
-        matched, source = longest_previous_factors(np.frombuffer(b"".join(texts), np.uint8), starts, length)
+        matched, source = longest_previous_factors(np.frombuffer(b"".join(texts), np.uint8), starts, length, only_full=True)
         repeated = matched >= length
         if not keep_first:
             repeated[np.searchsorted(starts, source[repeated])] = True
@@ -212,8 +228,8 @@ def _sorted_matches(batches: Iterator[pa.RecordBatch], length: int, keep_first:
     held: list[pa.Table] = []
     size = 0
     for batch in batches:
-        for at in range(0, batch.num_rows, 2048):
-            held.append(pa.Table.from_batches([batch.slice(at, 2048)]))
+        for at in range(0, batch.num_rows, 512):
+            held.append(pa.Table.from_batches([batch.slice(at, 512)]))
             size += held[-1].nbytes
             if size >= PIECE_BYTES:
                 rows = pa.concat_tables(held)
@@ -282,7 +298,7 @@ def _counted_matches(bodies: DataFrame, length: int, keep_first: bool) -> DataFr
     """Repeated spans of crowded anchors: every passage is a row, and equal ones are counted."""
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, texts in text_pieces(batch.column("body"), PIECE_BYTES // 8):
+            for row, texts in text_pieces(batch.column("body"), PIECE_BYTES // 4):
                 sizes = np.array([len(t) for t in texts])
                 counts = sizes - length + 1
                 own = np.repeat(np.arange(len(texts)), counts)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,36 +18,42 @@ from pyspark.sql import functions as F
 
 PREFIXES = (4, 6)
 
+#: A feature must occur in this share of toxic texts, and be exp(5) times as frequent there as elsewhere.
+MIN_SHARE, MIN_LIFT = 0.02, 5.0
 
-def _features(text: str | None) -> Counter:
-    """How often each beginning of a word occurs; word forms of one stem share it."""
-    words = Counter((text or "").lower().split())
-    found: Counter = Counter()
-    for word, n in words.items():
-        for size in PREFIXES:
-            if len(word) >= size:
-                found[word[:size]] += n
-    return found
+
+def _features(text: str | None, wanted: Container[str] | None = None) -> dict[str, float]:
+    """How often each beginning of a word occurs in 1,000 words; word forms of one stem share it."""
+    words = (text or "").lower().split()
+    found = Counter(b for size in PREFIXES for w in words if len(b := w[:size]) == size and (wanted is None or b in wanted))
+    return {b: 1000 * n / len(words) for b, n in found.items()}
 
 
 @dataclass
 class OrdinalModel:
-    """Features in order, their weights, and ascending thresholds between the grades."""
+    """The weight of each feature, that of having any of them, and ascending thresholds between grades."""
 
-    features: list[str]
-    weights: np.ndarray
+    weights: dict[str, float]
+    any_weight: float
     thresholds: np.ndarray
 
-    def chances(self, rows: np.ndarray) -> np.ndarray:
-        """P(grade > k) for each row of feature values and each threshold."""
-        return 1 / (1 + np.exp(np.clip(self.thresholds - (rows @ self.weights)[:, None], -40, 40)))
+    def chances(self, rates: list[dict]) -> np.ndarray:
+        """P(grade > k) for each text's feature rates and each threshold."""
+        scores = np.array([sum(self.weights[f] * math.log1p(n) for f, n in c.items()) + self.any_weight * bool(c) for c in rates])
+        return 1 / (1 + np.exp(np.clip(self.thresholds - scores.reshape(-1, 1), -40, 40)))
 
 
-def _design(counts: list[Counter], features: list[str]) -> np.ndarray:
-    return np.array([[math.log1p(c[f]) for f in features] for c in counts], np.float64).reshape(len(counts), len(features))
+def _design(rates: list[dict], features: list[str]) -> np.ndarray:
+    """A column for each feature's rate and one for having any."""
+    place = {f: i for i, f in enumerate(features)}
+    rows = np.zeros((len(rates), len(features) + 1))
+    for row, own in zip(rows, rates):
+        for feature in own.keys() & place.keys():
+            row[place[feature]], row[-1] = math.log1p(own[feature]), 1
+    return rows
 
 
-def fit_ordinal(rows: np.ndarray, grades: np.ndarray, penalty: float = 1e-3, steps: int = 600, rate: float = 0.1) -> tuple[np.ndarray, np.ndarray]:
+def fit_ordinal(rows: np.ndarray, grades: np.ndarray, penalty: float = 1e-5, steps: int = 400, rate: float = 0.1) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds of greatest penalised likelihood, by Adam steps on the whole sample.
 
     Thresholds are held as the first one and the logarithms of the gaps, which keeps them ascending.
@@ -76,17 +82,18 @@ def fit_ordinal(rows: np.ndarray, grades: np.ndarray, penalty: float = 1e-3, ste
     return values[:rows.shape[1]], values[rows.shape[1]] + np.concatenate([[0.0], np.cumsum(gaps)])
 
 
-def choose_features(counts: list[Counter], toxic: np.ndarray, most: int) -> list[str]:
+def choose_features(rates: list[dict], toxic: np.ndarray, most: int) -> list[str]:
     """Features far more frequent, by documents, among toxic texts than among others."""
     bad, fine = Counter(), Counter()
-    for own, is_toxic in zip(counts, toxic):
+    for own, is_toxic in zip(rates, toxic):
         (bad if is_toxic else fine).update(own.keys())
     n_bad, n_fine = toxic.sum(), (~toxic).sum()
-    lift = {f: math.log((n + 0.5) / (n_bad + 1)) - math.log((fine[f] + 0.5) / (n_fine + 1)) for f, n in bad.items() if n >= 3}
-    return sorted((f for f, x in lift.items() if x > 3), key=lambda f: (-lift[f] * math.log(bad[f]), f))[:most]
+    lift = {f: math.log((n + 0.5) / (n_bad + 1)) - math.log((fine[f] + 0.5) / (n_fine + 1)) for f, n in bad.items()
+            if n >= max(3, MIN_SHARE * n_bad)}
+    return sorted((f for f, x in lift.items() if x > MIN_LIFT), key=lambda f: (-lift[f] * math.log(bad[f]), f))[:most]
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, max_docs: int = 4000, max_features: int = 400, id_col: str = "doc_id",
+def fit_toxicity(documents: DataFrame, labels: DataFrame, max_docs: int = 4000, max_features: int = 200, id_col: str = "doc_id",
                  text_col: str = "text") -> OrdinalModel | None:
     """Learn grades from ``labels`` (``id``, ``toxic`` 0 or 1): 0 for clean texts, 1 to 3 for toxic ones.
 
@@ -102,22 +109,23 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_docs: int = 4000,
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [_features(t) for t in batch["text"]]
-            yield pd.DataFrame({"id": batch["id"], "toxic": batch["toxic"], "n_words": [len((t or "").split()) for t in batch["text"]],
-                                "names": [list(f.keys()) for f in found], "counts": [list(f.values()) for f in found]})
+            yield pd.DataFrame({"id": batch["id"], "toxic": batch["toxic"], "names": [list(f.keys()) for f in found],
+                                "rates": [list(f.values()) for f in found]})
 
-    rows = (sample.mapInPandas(count, "id long, toxic int, n_words long, names array<string>, counts array<long>")
+    rows = (sample.mapInPandas(count, "id long, toxic int, names array<string>, rates array<double>")
             .toPandas().sort_values("id", ignore_index=True))
     toxic = rows["toxic"].to_numpy() == 1
     if toxic.all() or not toxic.any():
         return None
-    counts = [Counter(dict(zip(n, c))) for n, c in zip(rows["names"], rows["counts"])]
-    features = choose_features(counts, toxic, max_features)
+    rates = [dict(zip(n, r)) for n, r in zip(rows["names"], rows["rates"])]
+    features = choose_features(rates, toxic, max_features)
     if not features:
         return None
-    rate = np.array([sum(c[f] for f in features) for c in counts]) / np.maximum(rows["n_words"].to_numpy(), 1)
+    rate = np.array([sum(c.get(f, 0) for f in features) for c in rates])
     grades = np.where(toxic, 1 + np.searchsorted(np.quantile(rate[toxic], [1 / 3, 2 / 3]), rate, side="right"), 0)
     grades = np.unique(grades, return_inverse=True)[1]  # no empty grade in small samples
-    return OrdinalModel(features, *fit_ordinal(_design(counts, features), grades))
+    weights, thresholds = fit_ordinal(_design(rates, features), grades)
+    return OrdinalModel(dict(zip(features, weights.tolist())), float(weights[-1]), thresholds)
 
 
 def score_toxicity(documents: DataFrame, model: OrdinalModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -130,17 +138,10 @@ def score_toxicity(documents: DataFrame, model: OrdinalModel | None, id_col: str
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = shared.value
-        wanted = set(own.features) if own else set()
+        wanted = own.weights.keys() if own else ()
         for batch in batches:
-            found = []
-            for text in batch["text"]:
-                words = (text or "").lower().split()
-                hits = Counter(b for size in PREFIXES for w in words if (b := w[:size]) in wanted and len(b) == size)
-                found.append(hits)
-            if own is None:
-                chances = np.zeros((len(batch), 1))
-            else:
-                chances = own.chances(_design(found, own.features)) if len(batch) else np.zeros((0, 1))
+            found = [_features(text, wanted) for text in batch["text"]]
+            chances = own.chances(found) if own else np.zeros((len(batch), 1))
             yield pd.DataFrame({"id": batch["id"], "severity": chances.sum(axis=1), "chance": chances[:, 0], "toxic": chances[:, 0] >= 0.5})
 
     kind = dict(documents.dtypes)[id_col]
