@@ -134,7 +134,7 @@ def controlled_cutoffs(measures: DataFrame, labels: DataFrame, max_loss: float =
     steps = measures.sparkSession.createDataFrame([(s, step, c) for (s, step), c in cutoffs.items()],
                                                   "stratum string, step int, cutoffs array<double>")
     over = F.exists(F.arrays_zip(F.array(*ratios).alias("value"), F.col("cutoffs")), lambda x: x["value"] > x["cutoffs"])
-    tried = (labelled.where("not fits").join(steps, "stratum").groupBy("stratum", "step")
+    tried = (labelled.where("not fits").join(F.broadcast(steps), "stratum").groupBy("stratum", "step")
              .agg(F.count_if(F.col("good") == 1).alias("good"), F.count_if((F.col("good") == 1) & over).alias("lost"),
                   F.count_if((F.col("good") == 0) & over).alias("caught")).collect())
     chosen: dict[str, tuple] = {}
