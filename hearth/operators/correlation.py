@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from hearth.functions.stats import pair_count, pearson
+from hearth.functions.stats import pair_count, pearson, varies
 from hearth.operators.filters import complete_periods
 from hearth.operators.joins import attach_benchmark, checked_broadcast
 
@@ -27,8 +27,7 @@ def corr_pair(df: DataFrame, x: str, y: str, by: Sequence[str] = (),
 
 
 def _self_corr(c: Column) -> Column:
-    sxx = F.regr_sxx(c, c)
-    return F.when(sxx > 0, F.lit(1.0))
+    return F.when(varies(c), F.lit(1.0))
 
 
 def corr_matrix(df: DataFrame, variables: Sequence[str] | Mapping[str, Column],
@@ -55,7 +54,7 @@ def corr_matrix(df: DataFrame, variables: Sequence[str] | Mapping[str, Column],
     same = F.col("i") == F.col("j")
     stats = (long.groupBy(*by, "i", "j")
              .agg(pair_count("x", "y").alias("n"),
-                  F.when(same, F.when(F.regr_sxx("x", "x") > 0, F.lit(1.0)))
+                  F.when(same, F.when(varies("x"), F.lit(1.0)))
                   .otherwise(pearson("x", "y")).alias("corr")))
     name_of = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("i") + 1), \
         F.element_at(F.array(*[F.lit(n) for n in names]), F.col("j") + 1)
@@ -114,7 +113,7 @@ def corr_series_matrix(long: DataFrame, names: Sequence[str], value: str,
     same = F.col("_l") == F.col("_r")
     stats = (pairs.groupBy("_l", "_r")
              .agg(pair_count("_x", "_y").alias("n"),
-                  F.when(same, F.when(F.regr_sxx("_x", "_x") > 0, F.lit(1.0)))
+                  F.when(same, F.when(varies("_x"), F.lit(1.0)))
                   .otherwise(pearson("_x", "_y")).alias("corr")))
     mirrored = F.when(same, F.array(F.struct(F.col("_l").alias(left), F.col("_r").alias(right))))\
         .otherwise(F.array(F.struct(F.col("_l").alias(left), F.col("_r").alias(right)),

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearth.functions.scalars import quarter_start
-from hearth.functions.stats import pearson
+from hearth.functions.stats import pearson, varies
 from hearth.operators.correlation import (
     corr_benchmark_complete, corr_matrix, corr_series_matrix, corr_since, corr_with_benchmark,
 )
@@ -140,7 +140,7 @@ def corr_regions_rate(spark: SparkSession, source_dir: str, start: str = REGIONS
     places = corr_with_benchmark(regions, "index_nsa", "fed_interest_rate", ["place_name"])
     rate = (regions.select("yr", "period", "fed_interest_rate").distinct()
             .agg(F.count("fed_interest_rate").alias("n"),
-                 F.when(F.regr_sxx("fed_interest_rate", "fed_interest_rate") > 0, F.lit(1.0))
+                 F.when(varies("fed_interest_rate"), F.lit(1.0))
                  .alias("corr"))
             .select(F.lit("fed_interest_rate").alias("place_name"), "n", "corr"))
     return places.unionByName(rate)
@@ -184,6 +184,42 @@ def _complete_quarters(metros: DataFrame, nation: DataFrame) -> DataFrame:
                             n_series=n_metros + 1)
 
 
+def metro_correlation_extremes(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` metro areas that follow the national index most closely and the ``k`` that do least."""
+    corrs = corr_metros_vs_nation_complete(spark, source_dir).where(F.col("corr").isNotNull())
+    columns = ["place_id", "place_name", "n", "corr"]
+    level = F.round("corr", 9)
+
+    def side(name: str, order: Column) -> DataFrame:
+        best = corrs.orderBy(order, "place_name", "place_id").limit(k)
+        place = F.row_number().over(Window.orderBy(order, "place_name", "place_id"))
+        return best.select(F.lit(name).alias("side"), place.alias("rank"), *columns)
+
+    return side("most", level.desc()).unionByName(side("least", level.asc()))
+
+
+def series_drawdowns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each series' largest fall from an earlier peak, with the dates of peak, trough and recovery."""
+    return largest_falls(build_quarterly_panel(spark, source_dir))
+
+
+def largest_falls(panel: DataFrame) -> DataFrame:
+    """One row per series with a positive index; dates are NULL for a series that never fell."""
+    series = ["hpi_type", "hpi_flavor", "frequency", "level", "place_name", "place_id"]
+    whole = Window.partitionBy(*series)
+    rows = (panel.where("index_nsa > 0 AND NOT isnan(index_nsa)")
+            .select(*series, "index_nsa", F.make_date("yr", F.col("period") * 3 - 2, F.lit(1)).alias("date"))
+            .withColumn("top", F.max("index_nsa").over(whole.orderBy("date")))
+            .withColumn("fall", 100 * (F.col("index_nsa") - F.col("top")) / F.col("top"))
+            .withColumn("trough", F.min(F.struct(F.round("fall", 9).alias("fall"), "date", "top")).over(whole)))
+    before = (F.col("date") < F.col("trough.date")) & (F.col("index_nsa") == F.col("trough.top"))
+    after = (F.col("date") > F.col("trough.date")) & (F.col("index_nsa") >= F.col("trough.top"))
+    found = rows.groupBy(*series).agg(F.min("fall").alias("max_fall_pct"), F.max(F.when(before, F.col("date"))).alias("peak_date"),
+                                      F.min("trough.date").alias("trough_date"), F.min(F.when(after, F.col("date"))).alias("recovery_date"))
+    fell = F.col("max_fall_pct") < 0
+    return found.withColumns({c: F.when(fell, F.col(c)) for c in ("peak_date", "trough_date", "recovery_date")})
+
+
 def complete_metro_quarters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarters on which the nation and every purchase-only metro series have a value."""
     metros, nation = _metros_and_nation(build_quarterly_panel(spark, source_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,13 +34,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and written tables.
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder).  When neither is set, a folder under the SQL warehouse is set as
-    the checkpoint folder, so every executor sees the same location.
+    folder).  With neither set, a single-machine session uses a folder under
+    its SQL warehouse; on a cluster that could be one machine's own disk, so
+    the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         root = f"{warehouse}/_hearth_checkpoints"
         spark.sparkContext.setCheckpointDir(root)

@@ -26,11 +26,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from hearth.operators.ingest import CURATED_BAR_COLUMNS, latest_bar_per_day, parse_bars
 from hearth.operators.market import quarterly_market
 from hearth.schemas import PRICE_BARS
 
+TASKS_PER_YEAR = 8
+
 _WINNER = ["scraped_at", "scrape_id", "open", "high", "low", "close", "adj_close", "volume"]
 
 
@@ -52,13 +55,24 @@ def _latest_snapshot(spark: SparkSession, out_dir: str) -> tuple[int, str] | Non
     return max(done) if done else None
 
 
+def _update_schema(spark: SparkSession) -> StructType:
+    """Columns of the update files, named so that a folder without any row can be read."""
+    return latest_bar_per_day(parse_bars(spark.createDataFrame([], PRICE_BARS))).withColumn("yr", F.year("trade_date")).schema
+
+
+def _by_year(bars: DataFrame) -> DataFrame:
+    """Cluster rows by year before a partitioned write, each year over several tasks."""
+    part = F.pmod(F.hash("symbol", "trade_date"), F.lit(TASKS_PER_YEAR))
+    return bars.withColumn("yr", F.year("trade_date")).repartition("yr", part)
+
+
 def _bar_history(spark: SparkSession, out_dir: str, years: list[int] | None = None) -> DataFrame:
     """Every update row still needed: the newest snapshot plus the batches after it.
 
     With ``years`` only those year partitions are read.
     """
     out_dir = out_dir.rstrip("/")
-    updates = spark.read.parquet(f"{out_dir}/bar_updates")
+    updates = spark.read.schema(_update_schema(spark).add("epoch", "long")).parquet(f"{out_dir}/bar_updates")
     snap = _latest_snapshot(spark, out_dir)
     if snap is not None:
         epoch, path = snap
@@ -97,8 +111,7 @@ def _write_snapshot(spark: SparkSession, out_dir: str, epoch_id: int) -> None:
     if fs.exists(final):
         return
     tmp = f"{out_dir}/snapshots/_tmp-upto-{epoch_id}-{uuid.uuid4().hex[:12]}"
-    (resolve_bars(_bar_history(spark, out_dir)).withColumn("yr", F.year("trade_date"))
-     .repartition("yr").write.partitionBy("yr").parquet(tmp))
+    (_by_year(resolve_bars(_bar_history(spark, out_dir))).write.partitionBy("yr").parquet(tmp))
     if not fs.rename(Path(tmp), final):
         raise IOError(f"could not publish snapshot {final}")
 
@@ -114,21 +127,19 @@ def _process_batch(out_dir: str, snapshot_every: int):
          .write.mode("overwrite").parquet(f"{out_dir}/quarantine/epoch={epoch_id}"))
         updates = latest_bar_per_day(parsed.where(F.col("trade_date").isNotNull()))
         # Updates are partitioned by year, so re-aggregating the touched
-        # quarters reads only those years; clustering by year first writes one
-        # file per year rather than one per task and year.
-        (updates.withColumn("yr", F.year("trade_date")).repartition("yr")
-         .write.mode("overwrite").partitionBy("yr")
+        # quarters reads only those years; clustering by year first writes a few
+        # files per year rather than one per task and year.
+        (_by_year(updates).write.mode("overwrite").partitionBy("yr")
          .parquet(f"{out_dir}/bar_updates/epoch={epoch_id}"))
-        written = spark.read.parquet(f"{out_dir}/bar_updates/epoch={epoch_id}")
+        written = spark.read.schema(_update_schema(spark)).parquet(f"{out_dir}/bar_updates/epoch={epoch_id}")
         touched = written.select("symbol", "yr", F.quarter("trade_date").alias("period")).distinct()
         years = [r.yr for r in written.select("yr").distinct().collect()]  # at most one per year
-        if years:
-            days = resolve_bars(_bar_history(spark, out_dir, years))
-            days = days.join(touched, (days.symbol == touched.symbol)
-                             & (F.year(days.trade_date) == touched.yr)
-                             & (F.quarter(days.trade_date) == touched.period), "left_semi")
-            (quarterly_market(days).withColumn("epoch", F.lit(epoch_id).cast("long"))
-             .write.mode("overwrite").parquet(f"{out_dir}/quarter_updates/epoch={epoch_id}"))
+        days = resolve_bars(_bar_history(spark, out_dir, years))
+        days = days.join(touched, (days.symbol == touched.symbol)
+                         & (F.year(days.trade_date) == touched.yr)
+                         & (F.quarter(days.trade_date) == touched.period), "left_semi")
+        (quarterly_market(days).withColumn("epoch", F.lit(epoch_id).cast("long"))
+         .write.mode("overwrite").parquet(f"{out_dir}/quarter_updates/epoch={epoch_id}"))
         if snapshot_every and (epoch_id + 1) % snapshot_every == 0 and years:
             _write_snapshot(spark, out_dir, epoch_id)
 
