@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from hearth.llm.common import checkpointed
 from hearth.llm.components import connected_components
 
 SEED = 42
@@ -143,7 +144,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int =
     others; ``component_id`` is the smallest id among those linked.  Rows with a null id get a component
     id but never lend theirs; repeated rows stay; other columns are ignored.
     """
-    prints = fingerprints(documents, shingle_words, id_col, text_col)
+    prints = checkpointed(fingerprints(documents, shingle_words, id_col, text_col))
     distinct = prints.groupBy("bits").agg(F.min("id").alias("first"))
     roots = link_fingerprints(distinct, radius)
     grouped = distinct.join(roots, distinct.bits == roots.node, "left").select("bits", "first", F.coalesce("root", "bits").alias("root"))
