@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearth.llm.common import checkpointed
+
 PREFIXES = (4, 6)
 
 #: A feature must occur in this share of toxic texts, and be exp(5) times as frequent there as elsewhere.
@@ -82,15 +84,14 @@ def fit_ordinal(rows: np.ndarray, grades: np.ndarray, penalty: float = 1e-5, ste
     return values[:rows.shape[1]], values[rows.shape[1]] + np.concatenate([[0.0], np.cumsum(gaps)])
 
 
-def choose_features(rates: list[dict], toxic: np.ndarray, most: int) -> list[str]:
+def choose_features(rows: DataFrame, n_bad: int, n_fine: int, most: int) -> list[str]:
     """Features far more frequent, by documents, among toxic texts than among others."""
-    bad, fine = Counter(), Counter()
-    for own, is_toxic in zip(rates, toxic):
-        (bad if is_toxic else fine).update(own.keys())
-    n_bad, n_fine = toxic.sum(), (~toxic).sum()
-    lift = {f: math.log((n + 0.5) / (n_bad + 1)) - math.log((fine[f] + 0.5) / (n_fine + 1)) for f, n in bad.items()
-            if n >= max(3, MIN_SHARE * n_bad)}
-    return sorted((f for f, x in lift.items() if x > MIN_LIFT), key=lambda f: (-lift[f] * math.log(bad[f]), f))[:most]
+    seen = (rows.select("toxic", F.explode("names").alias("name")).groupBy("name")
+            .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("fine")))
+    lift = F.log((F.col("bad") + 0.5) / (n_bad + 1)) - F.log((F.col("fine") + 0.5) / (n_fine + 1))
+    found = (seen.where(F.col("bad") >= max(3, MIN_SHARE * n_bad)).withColumn("lift", lift).where(F.col("lift") > MIN_LIFT)
+             .orderBy(F.desc(F.col("lift") * F.log("bad")), "name").limit(most))
+    return [row.name for row in found.select("name").collect()]
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, max_docs: int = 4000, max_features: int = 200, id_col: str = "doc_id",
@@ -112,15 +113,19 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_docs: int = 4000,
             yield pd.DataFrame({"id": batch["id"], "toxic": batch["toxic"], "names": [list(f.keys()) for f in found],
                                 "rates": [list(f.values()) for f in found]})
 
-    rows = (sample.mapInPandas(count, "id long, toxic int, names array<string>, rates array<double>")
-            .toPandas().sort_values("id", ignore_index=True))
-    toxic = rows["toxic"].to_numpy() == 1
-    if toxic.all() or not toxic.any():
+    counted = checkpointed(sample.mapInPandas(count, "id long, toxic int, names array<string>, rates array<double>"))
+    sizes = {row.toxic: row["count"] for row in counted.groupBy("toxic").count().collect()}
+    if len(sizes) < 2:
         return None
-    rates = [dict(zip(n, r)) for n, r in zip(rows["names"], rows["rates"])]
-    features = choose_features(rates, toxic, max_features)
+    features = choose_features(counted, sizes[1], sizes[0], max_features)
     if not features:
         return None
+    # Only the chosen features of the sample reach the driver.
+    hits = F.filter(F.arrays_zip("names", "rates"), lambda x: x["names"].isin(features))
+    rows = (counted.withColumn("hits", hits).select("id", "toxic", F.col("hits.names").alias("names"), F.col("hits.rates").alias("rates"))
+            .toPandas().sort_values("id", ignore_index=True))
+    toxic = rows["toxic"].to_numpy() == 1
+    rates = [dict(zip(n, r)) for n, r in zip(rows["names"], rows["rates"])]
     rate = np.array([sum(c.get(f, 0) for f in features) for c in rates])
     grades = np.where(toxic, 1 + np.searchsorted(np.quantile(rate[toxic], [1 / 3, 2 / 3]), rate, side="right"), 0)
     grades = np.unique(grades, return_inverse=True)[1]  # no empty grade in small samples
