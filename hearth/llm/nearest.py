@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearth.llm.common import checkpointed
+
 CURVE_DIMS = 3
 CURVE_BITS = 16
 
@@ -123,23 +125,25 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     Returns ``query_id, rank, vec_id, score``: ranks from 1, ties to the smaller id, the query's own id
     left out, fewer than ``k`` rows if there are fewer candidates.  Scores are double-precision inner
     products of the original vectors.  Rows whose vector is null, all zero, or holds a null or
-    non-finite component, and rows with a null id, take no part; a repeated id counts once.  Other
-    columns are ignored.  Equal vectors are searched once and stand for their ``k + 1`` smallest ids,
+    non-finite component, and rows with a null id, take no part; a repeated id counts once, with
+    its smallest vector.  Other columns are ignored.  Equal vectors are searched once and stand for their ``k + 1`` smallest ids,
     which is all that any result can name.  The curves' scale is fitted on ``sample_rows`` vectors;
     vectors must all have the same length.
     """
     spark = vectors.sparkSession
+    given = vectors.schema[vector_col].dataType.elementType.simpleString()
+    kind = "float" if given == "float" else "double"  # floats stay floats until they are multiplied: half the bytes
     rows = (vectors.select(F.col(id_col).cast("long").alias("id"),
-                           F.transform(vector_col, lambda x: x.cast("double") + F.lit(0.0)).alias("vector"),
+                           F.transform(vector_col, lambda x: x.cast(kind) + F.lit(0.0).cast(kind)).alias("vector"),
                            F.coalesce(is_query, F.lit(False)).alias("asks"))
             .where(F.col("id").isNotNull() & _usable(F.col("vector")))
-            .dropDuplicates(["id"]))
+            .groupBy("id").agg(F.min("vector").alias("vector"), F.max("asks").alias("asks")))
     by_vector = Window.partitionBy("vector").orderBy("id")
-    texts = (rows.withColumn("place", F.row_number().over(by_vector)).where(F.col("place") <= k + 1)
-             .groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")))
-    asking = rows.where("asks").select("id", "vector")
+    texts = checkpointed(rows.withColumn("place", F.row_number().over(by_vector)).where(F.col("place") <= k + 1)
+                         .groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")))
+    asking = checkpointed(rows.where("asks").select("id", "vector"))
 
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
     count, longest = texts.agg(F.count("*"), F.max(length)).first()
     schema = "query_id long, rank int, vec_id long, score double"
     if not count:
@@ -155,7 +159,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
                     yield batch.assign(keys=list(fitted.keys(_matrix(batch["vector"]), as_query)))
         return run
 
-    stored = texts.mapInPandas(keyed(False), "vector array<double>, ids array<long>, keys array<long>")
+    stored = texts.mapInPandas(keyed(False), f"vector array<{kind}>, ids array<long>, keys array<long>")
     cuts = [np.zeros(0, dtype=np.int64)] * len(fitted.curves)
     if ranges > 1:
         shares = [i / ranges for i in range(1, ranges)]
@@ -200,8 +204,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
         return pd.DataFrame(out, columns=["rep", "ids", "scores"])
 
     keys = ["curve", "range", "block"]
-    left = asked.mapInPandas(visits, "vector array<double>, id long, curve int, range int, block long")
-    right = stored.mapInPandas(placed, "vector array<double>, ids array<long>, curve int, range int, block long")
+    left = asked.mapInPandas(visits, f"vector array<{kind}>, id long, curve int, range int, block long")
+    right = stored.mapInPandas(placed, f"vector array<{kind}>, ids array<long>, curve int, range int, block long")
     partial = (left.groupBy(*keys).cogroup(right.groupBy(*keys))
                .applyInPandas(compare, "rep long, ids array<long>, scores array<double>"))
     best = Window.partitionBy("rep").orderBy(F.desc("score"), "vec_id")
