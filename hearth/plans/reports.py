@@ -18,7 +18,7 @@ from hearth.operators.changes import (
     pct_change_between, pct_change_forward, pct_change_prior, with_prior_change,
 )
 from hearth.operators.filters import filter_periods, filter_places, select_series
-from hearth.operators.joins import attach_benchmark, checked_broadcast, pivot_places
+from hearth.operators.joins import align_series, attach_benchmark, checked_broadcast, pivot_places
 from hearth.operators.ranking import top_k_per_group
 from hearth.plans.panels import QUARTERLY_PANEL_SQL, build_quarterly_panel
 from hearth.schemas import (
@@ -313,6 +313,18 @@ def regional_trends(spark: SparkSession, source_dir: str, start: str = "1991-01-
     rows = rows.withColumn("date", quarter_start()).where(F.col("date") >= F.lit(start).cast("date"))
     return pivot_places(rows, "index_nsa", index=("date",)).orderBy("date")
 
+
+def regions_beside_market(spark: SparkSession, source_dir: str, start: str = "1991-01-01") -> DataFrame:
+    """The regional trends beside market close, high, low and the policy rate, by quarter date.
+
+    A quarter that only one side has keeps its row, with NULL for the other.
+    """
+    market = (macro_series(spark, source_dir)
+              .select("date", "avg_close", "max_high", "min_low", "fed_interest_rate")
+              .where(F.col("date") >= F.lit(start).cast("date")))
+    return align_series([regional_trends(spark, source_dir, start), market]).orderBy("date")
+
+
 STATE_CHANGE_VS_RATE_CHANGE_SQL = _PANEL_CTE + f"""
 , s AS (SELECT * FROM panel WHERE {_STATE_PO4}),
 c AS (SELECT place_name, yr, {_PRIOR_CHANGE} AS pct_diff_to_prior_year,
