@@ -51,9 +51,12 @@ def fit_language_model(documents: DataFrame, max_docs: int = 2000, id_col: str =
     Rows with a null text or language are passed over.  All languages are taken as equally likely.
     """
     labelled = documents.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    turn = Window.partitionBy("lang").orderBy("turn", "id")
-    chosen = (labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("turn"))
-              .withColumn("place", F.row_number().over(turn)).where(F.col("place") <= max_docs).select("id").distinct())
+    chosen = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("turn"))
+    # First within parts of a language, so that the task ranking a common one gets a bounded number of rows.
+    for group in (["lang", F.pmod("turn", F.lit(64))], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("turn", "id"))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= max_docs).drop("place")
+    chosen = chosen.select("id").distinct()
     rows = (labelled.join(chosen, F.col(id_col) == F.col("id"), "left_semi")
             .select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")))
 
