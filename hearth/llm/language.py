@@ -15,6 +15,7 @@ from hearth.llm.common import text_pieces
 ORDERS = (2, 3)
 BUCKETS = 1 << 15
 PIECE_BYTES = 1 << 18
+SLOT_BITS = 12
 UNKNOWN = "und"
 
 #: ASCII letters stand for themselves (lower-cased before), everything else in ASCII for a space.
@@ -48,16 +49,19 @@ def fit_language_model(documents: DataFrame, max_docs: int = 2000, id_col: str =
     """Languages, and the log-probability of every n-gram bucket in each.
 
     Learns from ``max_docs`` documents of each language, chosen by a hash of their id, whole texts each.
-    Rows with a null text or language are passed over.  All languages are taken as equally likely.
+    Rows with a null language are passed over, null texts teach nothing.  All languages are taken as equally likely.
     """
-    labelled = documents.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    chosen = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("turn"))
-    # First within parts of a language, so that the task ranking a common one gets a bounded number of rows.
-    for group in (["lang", F.pmod("turn", F.lit(64))], ["lang"]):
-        place = F.row_number().over(Window.partitionBy(*group).orderBy("turn", "id"))
-        chosen = chosen.withColumn("place", place).where(F.col("place") <= max_docs).drop("place")
+    labelled = documents.where(F.col(lang_col).isNotNull())
+    ids = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("turn"))
+    ids = ids.withColumn("slot", F.shiftright("turn", 64 - SLOT_BITS))
+    # Counts by slot tell where a language's first ``max_docs`` end, so that only about so many are ranked in one task.
+    ahead = F.sum("count").over(Window.partitionBy("lang").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1))
+    first_slots = ids.groupBy("lang", "slot").count().withColumn("ahead", F.coalesce(ahead, F.lit(0))).where(F.col("ahead") < max_docs)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("turn", "id"))
+    chosen = (ids.join(first_slots.select("lang", "slot"), ["lang", "slot"], "left_semi")
+              .withColumn("place", place).where(F.col("place") <= max_docs))
     chosen = chosen.select("id").distinct()
-    rows = (labelled.join(chosen, F.col(id_col) == F.col("id"), "left_semi")
+    rows = (labelled.where(F.col(text_col).isNotNull()).join(chosen, F.col(id_col) == F.col("id"), "left_semi")
             .select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
