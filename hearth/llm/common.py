@@ -17,7 +17,7 @@ def row_key(id_col: str, text_col: str) -> list[Column]:
     Results that follow from the text are joined back on them, so null ids, repeated rows and one id on
     different texts need no special care, and copies of one text do not meet on one key.
     """
-    return [F.xxhash64(id_col, text_col).alias("key_a"), F.hash(text_col, id_col).alias("key_b")]
+    return [F.xxhash64(id_col, text_col).alias("__key_a"), F.hash(text_col, id_col).alias("__key_b")]
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:

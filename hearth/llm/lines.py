@@ -15,6 +15,8 @@ from hearth.llm.common import row_key
 SKETCH_BITS = 8
 #: Three standard errors of a sketch with 2**8 registers (1.04 / 16 each), rounded up.
 SKETCH_MARGIN = 0.2
+#: Documents that hold one line are looked up in so many parts, each with its own copy of the shared lines.
+PARTS = 16
 
 
 def _line_id(line: Column) -> Column:
@@ -31,7 +33,8 @@ def widespread_lines(documents: DataFrame, min_sites: int, text_col: str = "text
     spread = (lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"))
               .where(F.col("sites") >= min_sites * (1 - SKETCH_MARGIN)))
     is_near = F.col("sites") <= min_sites * (1 + SKETCH_MARGIN)
-    exact = (lines.join(spread.where(is_near).select("line"), "line", "left_semi").distinct()
+    # Distinct before the join: a line then brings one row for each site, however many documents it is on.
+    exact = (lines.distinct().join(spread.where(is_near).select("line"), "line", "left_semi")
              .groupBy("line").count().where(F.col("count") >= min_sites))
     return spread.where(~is_near).select("line").unionByName(exact.select("line"))
 
@@ -46,16 +49,18 @@ def remove_shared_lines(documents: DataFrame, min_sites: int = 10, max_share: fl
     boilerplate, and is left whole.  Null texts stay null with 0 lines; rows are never dropped.
     """
     key_a, key_b = row_key(id_col, text_col)
-    shared = widespread_lines(documents, min_sites, text_col, site_col)
+    every = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))
+    shared = widespread_lines(documents, min_sites, text_col, site_col).select("line", every.alias("part"))
     lines = (documents.where(F.col(text_col).isNotNull())
-             .select(key_a, key_b, F.explode(F.array_distinct(F.transform(F.split(text_col, "\n"), _line_id))).alias("line")))
-    found = lines.join(shared, "line").groupBy("key_a", "key_b").agg(F.collect_set("line").alias("__shared"))
+             .select(key_a, key_b, F.explode(F.array_distinct(F.transform(F.split(text_col, "\n"), _line_id))).alias("line"))
+             .withColumn("part", F.pmod("__key_a", F.lit(PARTS)).cast("int")))
+    found = lines.join(shared, ["line", "part"]).groupBy("__key_a", "__key_b").agg(F.collect_set("line").alias("__shared"))
 
     parts = F.split(F.col(text_col), "\n")
     kept = F.filter(parts, lambda x: ~F.array_contains("__shared", _line_id(x)))
     share = 1 - F.try_divide(F.length(F.array_join("__kept", "")), F.length(F.array_join(parts, "")))
     columns = [c for c in documents.columns if c not in ("n_lines", "n_removed")]
-    return (documents.select(*columns, key_a, key_b).join(found, ["key_a", "key_b"], "left")
+    return (documents.select(*columns, key_a, key_b).join(found, ["__key_a", "__key_b"], "left")
             .withColumn("__kept", F.when(F.col("__shared").isNotNull(), kept))
             .withColumn("__kept", F.when(share <= max_share, F.col("__kept")))
             .select(*[F.coalesce(F.array_join("__kept", "\n"), F.col(c)).alias(c) if c == text_col else F.col(c) for c in columns],
