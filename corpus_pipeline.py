@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearth.llm.common import row_key
 from hearth.llm.language import UNKNOWN, fit_language_model, identify_language
 from hearth.llm.lines import remove_shared_lines
 from hearth.llm.mixing import mix_sources
@@ -36,16 +37,26 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group."""
-    groups = near_duplicates(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep one document of each group.
+
+    Documents go by a hash of id and text, and the smallest one stays, so null ids and one id on several
+    texts lose nothing.  Of repeated rows one stays.
+    """
+    keyed = docs.select("*", *row_key("doc_id", "text"))
+    kept = near_duplicates(keyed, id_col="__key_a").where("doc_id = component_id").select(F.col("doc_id").alias("__key_a")).distinct()
+    return keyed.join(kept, "__key_a", "left_semi").dropDuplicates(["__key_a", "__key_b"]).select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources stand in their target proportions."""
-    turns = mix_sources(docs).where("repeats > 0").select("doc_id", "repeats")
-    return (docs.join(turns, "doc_id").withColumn("turn", F.explode(F.sequence(F.lit(1), "repeats"))).select(docs.columns))
+    """Repeat or leave out documents so that sources stand in their target proportions.
+
+    Repeated rows share their turns; documents without a word take none and go.
+    """
+    keyed = docs.withColumn("__key", F.struct(*row_key("doc_id", "text"), F.xxhash64("source").alias("source")))
+    turns = (mix_sources(keyed, id_col="__key").groupBy(F.col("doc_id").alias("__key"))
+             .agg(F.sum("repeats").cast("int").alias("__turns")).where("__turns > 0"))
+    return (keyed.dropDuplicates(["__key"]).join(turns, "__key")
+            .withColumn("__turn", F.explode(F.sequence(F.lit(1), "__turns"))).select(docs.columns))
 
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
