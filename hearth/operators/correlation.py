@@ -94,22 +94,20 @@ def corr_series_matrix(long: DataFrame, names: Sequence[str], value: str,
                        left: str = "left_name", right: str = "right_name") -> DataFrame:
     """Long correlation matrix of a fixed set of named series aligned on ``index``.
 
-    The series are first made dense (one row per period and name, value
-    possibly NULL) by a grouped aggregate and an explode within each row, so
-    every ordered pair of names gets a row, with ``n = 0`` when two series
-    never overlap.  The pair statistics come from an equi-join of the dense
-    table with itself on the period, grouped by pair.  Each period contributes
-    len(names) squared rows, which the fixed set of names (states, census
-    divisions) bounds; the join key spreads periods over tasks.
+    A grouped aggregate first puts each period's values into one row (NULL where
+    a series has none), so every ordered pair of names gets a row, with ``n = 0``
+    when two series never overlap.  The pairs are made within that row, without
+    a join.  Each period contributes about half of len(names) squared rows, which
+    the fixed set of names (states, census divisions) bounds.
     """
     wide, cols = wide_by_name(long, names, value, name_col=name_col, index=index)
-    dense = wide.select(*index, F.inline(F.array(*[
-        F.struct(F.lit(n).alias("_name"), c.cast("double").alias("_v")) for n, c in cols.items()
-    ])))
-    a = dense.select(*index, F.col("_name").alias("_l"), F.col("_v").alias("_x"))
-    b = dense.select(*index, F.col("_name").alias("_r"), F.col("_v").alias("_y"))
+    series = wide.select(F.array(*[F.struct(F.lit(n).alias("name"), c.cast("double").alias("v"))
+                                   for n, c in cols.items()]).alias("_s"))
     # Each unordered pair is computed once and mirrored, so (a, b) equals (b, a) exactly.
-    pairs = a.join(b, list(index)).where(F.col("_l") <= F.col("_r"))
+    pairs = (series.select("_s", F.posexplode("_s").alias("_i", "_a"))
+             .select("_a", F.explode(F.slice("_s", F.col("_i") + 1, F.lit(len(cols)))).alias("_b"))
+             .select(F.col("_a.name").alias("_l"), F.col("_a.v").alias("_x"),
+                     F.col("_b.name").alias("_r"), F.col("_b.v").alias("_y")))
     same = F.col("_l") == F.col("_r")
     stats = (pairs.groupBy("_l", "_r")
              .agg(pair_count("_x", "_y").alias("n"),

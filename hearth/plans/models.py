@@ -56,8 +56,13 @@ def fit_polynomial_index_model(spark: SparkSession, source_dir: str) -> DataFram
 
 def _holdout(rows: DataFrame, pipeline) -> DataFrame:
     split = split_rows(rows, SPLIT_KEY, TEST_SHARE, SPLIT_SEED).persist()
-    model = fit(pipeline, split.where(F.col("split") == "train"))
-    return regression_metrics(model.transform(split)).select("split", "n", "rmse", "r2")
+    try:
+        model = fit(pipeline, split.where(F.col("split") == "train"))
+        metrics = regression_metrics(model.transform(split)).select("split", "n", "rmse", "r2")
+        found = metrics.collect()  # one row for each part
+    finally:
+        split.unpersist()
+    return rows.sparkSession.createDataFrame(found, metrics.schema)
 
 
 def linear_model_holdout_metrics(spark: SparkSession, source_dir: str) -> DataFrame:

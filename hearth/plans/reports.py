@@ -199,11 +199,12 @@ def metro_yearly_change_leaders(spark: SparkSession, source_dir: str, k: int = 5
                          flavor=ALL_TRANSACTIONS, hpi_type=TRADITIONAL, period=4)
     changes = with_prior_change(rows).select("place_id", "place_name", "yr",
                                              "pct_diff_to_prior_year")
-    top = top_k_per_group(changes, ["yr"], k, "pct_diff_to_prior_year", "place_id", highest=True)
-    bottom = top_k_per_group(changes, ["yr"], k, "pct_diff_to_prior_year", "place_id",
-                             highest=False)
-    return (top.withColumn("side", F.lit("largest"))
-            .unionByName(bottom.withColumn("side", F.lit("smallest")))
+    change = F.col("pct_diff_to_prior_year")
+    # Both sides are ranked in one pass, lowest order first.
+    sides = changes.select("*", F.inline(F.array(
+        F.struct(F.lit("largest").alias("side"), (-change).alias("_order")),
+        F.struct(F.lit("smallest").alias("side"), change.alias("_order")))))
+    return (top_k_per_group(sides, ["yr", "side"], k, "_order", "place_id", highest=False)
             .select("yr", "side", "rank", "place_id", "place_name", "pct_diff_to_prior_year"))
 
 
