@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearth.llm.common import text_pieces
+from hearth.operators.joins import checked_broadcast
 
 ORDERS = (2, 3)
 BUCKETS = 1 << 15
@@ -60,7 +61,8 @@ def fit_language_model(documents: DataFrame, max_docs: int = 2000, id_col: str =
     place = F.row_number().over(Window.partitionBy("lang").orderBy("turn", "id"))
     chosen = (ids.join(first_slots.select("lang", "slot"), ["lang", "slot"], "left_semi")
               .withColumn("place", place).where(F.col("place") <= max_docs))
-    chosen = chosen.select("id").distinct()
+    # ``max_docs`` ids a language: sent to the texts, which then need no shuffle.
+    chosen = checked_broadcast(chosen.select("id").distinct())
     rows = (labelled.where(F.col(text_col).isNotNull()).join(chosen, F.col(id_col) == F.col("id"), "left_semi")
             .select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")))
 
