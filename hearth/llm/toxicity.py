@@ -1,73 +1,119 @@
-"""Toxicity grades by cumulative-link ordinal regression on sparse word features.
+"""Toxicity grades by cumulative-link ordinal regression on sparse text features.
 
-One weight per feature serves all grades; the grades differ in their thresholds only:
-``P(grade > k) = logistic(weights . features - threshold_k)``.
+Features are whole words and all runs of four characters, hashed to a fixed number of places, so that
+inflected words and scripts without spaces count as well.  One weight per feature serves all grades;
+the grades differ in their thresholds only: ``P(grade > k) = logistic(weights . features - threshold_k)``.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-from collections.abc import Container, Iterator
+import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm.common import checkpointed
+from hearth.llm.common import text_pieces
 
-PREFIXES = (4, 6)
+PLACE_BITS = 17
+RUN = 4
+PIECE_BYTES = 1 << 18
+#: Features of fewer labelled texts say nothing about others.
+MIN_TEXTS = 3
 
-#: A feature must occur in this share of toxic texts, and be exp(5) times as frequent there as elsewhere.
-MIN_SHARE, MIN_LIFT = 0.02, 5.0
+_BASE = 0x9E3779B97F4A7C15
+_MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
-def _features(text: str | None, wanted: Container[str] | None = None) -> dict[str, float]:
-    """How often each beginning of a word occurs in 1,000 words; word forms of one stem share it."""
-    words = (text or "").lower().split()
-    found = Counter(b for size in PREFIXES for w in words if len(b := w[:size]) == size and (wanted is None or b in wanted))
-    return {b: 1000 * n / len(words) for b, n in found.items()}
+@cache
+def _kinds() -> np.ndarray:
+    """0 for white space, 1 for punctuation and symbols, 2 for what words are made of, by code point."""
+    return np.array([0 if c.isspace() else 1 if unicodedata.category(c)[0] in "PS" else 2 for c in map(chr, range(0x110000))], np.uint8)
+
+
+@cache
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``2**bits`` powers of the hash base and of its inverse."""
+    found = []
+    for base in (_BASE, pow(_BASE, -1, 1 << 64)):
+        powers = np.full(1 << bits, base, np.uint64)
+        powers[0] = 1
+        found.append(np.cumprod(powers))
+    return found[0], found[1]
 
 
 @dataclass
-class OrdinalModel:
-    """The weight of each feature, that of having any of them, and ascending thresholds between grades."""
+class Features:
+    """Entries of a sparse matrix with a row for each text, in the order of the rows."""
+
+    n_texts: int
+    text: np.ndarray
+    place: np.ndarray
+    value: np.ndarray
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.text, self.value * weights[self.place], minlength=self.n_texts)
+
+    def by_place(self, amounts: np.ndarray) -> np.ndarray:
+        """The sum of each feature's values, every text's times its amount."""
+        return np.bincount(self.place, self.value * amounts[self.text], minlength=1 << PLACE_BITS)
+
+
+def text_features(texts: list[bytes]) -> Features:
+    """Logarithm of how often each word (without punctuation at its ends) and run of characters occurs in 5,000 characters."""
+    clean = [" ".join(t.decode("utf-8", "replace").lower().split()) for t in texts]
+    codes = np.frombuffer(("\n" + "\n".join(clean) + "\n").encode("utf-32-le"), np.uint32)
+    owner = np.cumsum(codes == 10) - 1
+    mixed = (codes.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
+    up, down = _powers(len(codes).bit_length())
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((mixed ^ mixed >> np.uint64(32)) * up[:len(codes)])])
+
+    def keys(first: np.ndarray, last: np.ndarray, salt: int) -> np.ndarray:
+        """Text and hashed place of the stretches from ``first`` up to ``last``."""
+        hashes = ((sums[last] - sums[first]) * down[first] + np.uint64(salt)) * _MIX
+        return owner[first] << PLACE_BITS | (hashes >> np.uint64(64 - PLACE_BITS)).astype(np.int64)
+
+    runs = np.arange(1, max(1, len(codes) - RUN))
+    runs = runs[owner[runs] == owner[runs + RUN - 1]]
+    kinds = _kinds()[codes]
+    solid = np.flatnonzero(kinds == 2)
+    word = np.cumsum(kinds == 0)[solid]
+    first, last = solid[np.diff(word, prepend=-1) != 0], solid[np.diff(word, append=-1) != 0]
+    found, counts = np.unique(np.concatenate([keys(runs, runs + RUN, 1), keys(first, last + 1, 2)]), return_counts=True)
+    text = found >> PLACE_BITS
+    sizes = np.array([len(t) for t in clean])
+    return Features(len(texts), text, found & (1 << PLACE_BITS) - 1, np.log1p(5000 * counts / sizes[text]).astype(np.float32))
 
-    weights: dict[str, float]
-    any_weight: float
-    thresholds: np.ndarray
 
-    def chances(self, rates: list[dict]) -> np.ndarray:
-        """P(grade > k) for each text's feature rates and each threshold."""
-        scores = np.array([sum(self.weights[f] * math.log1p(n) for f, n in c.items()) + self.any_weight * bool(c) for c in rates])
-        return 1 / (1 + np.exp(np.clip(self.thresholds - scores.reshape(-1, 1), -40, 40)))
+@dataclass
+class OrdinalModel:
+    """The weight of each feature, and ascending thresholds between grades."""
 
+    weights: np.ndarray
+    thresholds: np.ndarray
 
-def _design(rates: list[dict], features: list[str]) -> np.ndarray:
-    """A column for each feature's rate and one for having any."""
-    place = {f: i for i, f in enumerate(features)}
-    rows = np.zeros((len(rates), len(features) + 1))
-    for row, own in zip(rows, rates):
-        for feature in own.keys() & place.keys():
-            row[place[feature]], row[-1] = math.log1p(own[feature]), 1
-    return rows
+    def chances(self, rows: Features) -> np.ndarray:
+        """P(grade > k) for each text and each threshold."""
+        return 1 / (1 + np.exp(np.clip(self.thresholds - rows.scores(self.weights)[:, None], -40, 40)))
 
 
-def fit_ordinal(rows: np.ndarray, grades: np.ndarray, penalty: float = 1e-5, steps: int = 400, rate: float = 0.1) -> tuple[np.ndarray, np.ndarray]:
+def fit_ordinal(rows: Features, grades: np.ndarray, penalty: float = 1e-4, steps: int = 80, rate: float = 0.1) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds of greatest penalised likelihood, by Adam steps on the whole sample.
 
     Thresholds are held as the first one and the logarithms of the gaps, which keeps them ascending.
     """
-    top = int(grades.max())
-    values = np.concatenate([np.zeros(rows.shape[1]), [1.0], np.zeros(top - 1)])
+    top, width = int(grades.max()), 1 << PLACE_BITS
+    values = np.concatenate([np.zeros(width), [1.0], np.zeros(top - 1)])
     mean, square = np.zeros_like(values), np.zeros_like(values)
-    n, at = len(rows), np.arange(len(rows))
+    n, at = len(grades), np.arange(len(grades))
     for step in range(1, steps + 1):
-        weights, first, gaps = values[:rows.shape[1]], values[rows.shape[1]], np.exp(values[rows.shape[1] + 1:])
+        weights, first, gaps = values[:width], values[width], np.exp(values[width + 1:])
         thresholds = first + np.concatenate([[0.0], np.cumsum(gaps)])
-        over = 1 / (1 + np.exp(np.clip(thresholds - (rows @ weights)[:, None], -40, 40)))
+        over = 1 / (1 + np.exp(np.clip(thresholds - rows.scores(weights)[:, None], -40, 40)))
         ends = np.column_stack([np.ones(n), over, np.zeros(n)])
         slope = ends * (1 - ends)
         chance = np.maximum(ends[at, grades] - ends[at, grades + 1], 1e-12)
@@ -77,60 +123,66 @@ def fit_ordinal(rows: np.ndarray, grades: np.ndarray, penalty: float = 1e-5, ste
         by_threshold[at, grades + 1] += slope[at, grades + 1] / chance
         by_threshold = by_threshold[:, 1:-1].mean(axis=0)
         later = np.cumsum(by_threshold[::-1])[::-1]
-        slopes = np.concatenate([rows.T @ by_score / n - penalty * weights, later[:1], later[1:] * gaps])
+        slopes = np.concatenate([rows.by_place(by_score) / n - penalty * weights, later[:1], later[1:] * gaps])
         mean, square = 0.9 * mean + 0.1 * slopes, 0.99 * square + 0.01 * slopes**2
         values = values + rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    gaps = np.exp(values[rows.shape[1] + 1:])
-    return values[:rows.shape[1]], values[rows.shape[1]] + np.concatenate([[0.0], np.cumsum(gaps)])
+    gaps = np.exp(values[width + 1:])
+    return values[:width], values[width] + np.concatenate([[0.0], np.cumsum(gaps)])
+
 
+def toxic_evidence(rows: Features, toxic: np.ndarray) -> np.ndarray:
+    """How surely each feature's share of toxic texts differs from that of all texts; negative if it is lower.
 
-def choose_features(rows: DataFrame, n_bad: int, n_fine: int, most: int) -> list[str]:
-    """Features far more frequent, by documents, among toxic texts than among others."""
-    seen = (rows.select("toxic", F.explode("names").alias("name")).groupBy("name")
-            .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("fine")))
-    lift = F.log((F.col("bad") + 0.5) / (n_bad + 1)) - F.log((F.col("fine") + 0.5) / (n_fine + 1))
-    found = (seen.where(F.col("bad") >= max(3, MIN_SHARE * n_bad)).withColumn("lift", lift).where(F.col("lift") > MIN_LIFT)
-             .orderBy(F.desc(F.col("lift") * F.log("bad")), "name").limit(most))
-    return [row.name for row in found.select("name").collect()]
+    This is the likelihood ratio statistic over 100, and 0 for features of fewer than ``MIN_TEXTS`` texts.
+    """
+    seen = np.bincount(rows.place, minlength=1 << PLACE_BITS)
+    bad = np.bincount(rows.place, toxic[rows.text], minlength=1 << PLACE_BITS)
+    share = toxic.mean()
+    part = lambda n, expected: n * np.log(np.maximum(n, 1) / np.maximum(expected, 1e-12))
+    ratio = np.maximum(part(bad, seen * share) + part(seen - bad, seen * (1 - share)), 0) / 50
+    return np.where(seen >= MIN_TEXTS, np.where(bad >= seen * share, ratio, -ratio), 0)
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, max_docs: int = 4000, max_features: int = 200, id_col: str = "doc_id",
-                 text_col: str = "text") -> OrdinalModel | None:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, max_docs: int = 4000, id_col: str = "doc_id", text_col: str = "text") -> OrdinalModel | None:
     """Learn grades from ``labels`` (``id``, ``toxic`` 0 or 1): 0 for clean texts, 1 to 3 for toxic ones.
 
-    Labels only say whether a text is toxic.  How severely is taken from the share of its words that
-    begin like words of toxic texts: the toxic texts' lower, middle and upper third.  At most
-    ``max_docs`` texts of each label are used, chosen by a hash of the id.  None without both labels.
+    Every feature of a few labelled texts takes part; the less its evidence, the more its weight is
+    penalised.  Labels only say whether a text is toxic.  How severely is taken from how much of it is
+    typical of toxic texts: the toxic texts' lower, middle and upper third.  At most ``max_docs`` texts
+    of each label are used, chosen by a hash of the id.  None without both labels.
     """
     known = labels.where("id is not null and toxic in (0, 1)").groupBy("id").agg(F.max("toxic").alias("toxic"))
     chosen = [known.where(f"toxic = {t}").orderBy(F.xxhash64("id"), "id").limit(max_docs) for t in (0, 1)]
     sample = (documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-              .join(F.broadcast(chosen[0].unionByName(chosen[1])), "id"))
+              .join(F.broadcast(chosen[0].unionByName(chosen[1])), "id").select("id", "toxic", "text"))
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_features(t) for t in batch["text"]]
-            yield pd.DataFrame({"id": batch["id"], "toxic": batch["toxic"], "names": [list(f.keys()) for f in found],
-                                "rates": [list(f.values()) for f in found]})
-
-    counted = checkpointed(sample.mapInPandas(count, "id long, toxic int, names array<string>, rates array<double>"))
-    sizes = {row.toxic: row["count"] for row in counted.groupBy("toxic").count().collect()}
-    if len(sizes) < 2:
-        return None
-    features = choose_features(counted, sizes[1], sizes[0], max_features)
-    if not features:
+            for row, texts in text_pieces(batch.column(2), PIECE_BYTES):
+                found = text_features(texts)
+                ends = pa.array(np.searchsorted(found.text, np.arange(len(texts) + 1)), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(row, len(texts)), batch.column(1).slice(row, len(texts)),
+                     pa.ListArray.from_arrays(ends, pa.array(found.place, pa.int32())), pa.ListArray.from_arrays(ends, pa.array(found.value))],
+                    ["id", "toxic", "places", "values"])
+
+    kinds = dict(sample.dtypes)
+    table = (sample.mapInArrow(count, f"id {kinds['id']}, toxic {kinds['toxic']}, places array<int>, values array<float>")
+             .toArrow().sort_by("id").combine_chunks())
+    toxic = table["toxic"].to_numpy() == 1
+    if toxic.all() or not toxic.any():
         return None
-    # Only the chosen features of the sample reach the driver.
-    hits = F.filter(F.arrays_zip("names", "rates"), lambda x: x["names"].isin(features))
-    rows = (counted.withColumn("hits", hits).select("id", "toxic", F.col("hits.names").alias("names"), F.col("hits.rates").alias("rates"))
-            .toPandas().sort_values("id", ignore_index=True))
-    toxic = rows["toxic"].to_numpy() == 1
-    rates = [dict(zip(n, r)) for n, r in zip(rows["names"], rows["rates"])]
-    rate = np.array([sum(c.get(f, 0) for f in features) for c in rates])
-    grades = np.where(toxic, 1 + np.searchsorted(np.quantile(rate[toxic], [1 / 3, 2 / 3]), rate, side="right"), 0)
+    sizes = table["places"].combine_chunks().value_lengths().to_numpy()
+    places, values = (table[name].combine_chunks().flatten().to_numpy() for name in ("places", "values"))
+    rows = Features(len(toxic), np.repeat(np.arange(len(toxic)), sizes), places, values)
+    evidence = toxic_evidence(rows, toxic)
+    # Larger values need smaller weights, which cost less.
+    rows.value = rows.value * np.abs(evidence).astype(np.float32)[rows.place]
+    typical = rows.scores((evidence > 0).astype(np.float32))
+    grades = np.where(toxic, 1 + np.searchsorted(np.quantile(typical[toxic], [1 / 3, 2 / 3]), typical, side="right"), 0)
     grades = np.unique(grades, return_inverse=True)[1]  # no empty grade in small samples
-    weights, thresholds = fit_ordinal(_design(rates, features), grades)
-    return OrdinalModel(dict(zip(features, weights.tolist())), float(weights[-1]), thresholds)
+    weights, thresholds = fit_ordinal(rows, grades)
+    return OrdinalModel(weights * np.abs(evidence), thresholds)
 
 
 def score_toxicity(documents: DataFrame, model: OrdinalModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -141,17 +193,18 @@ def score_toxicity(documents: DataFrame, model: OrdinalModel | None, id_col: str
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
-        wanted = own.weights.keys() if own else ()
         for batch in batches:
-            found = [_features(text, wanted) for text in batch["text"]]
-            chances = own.chances(found) if own else np.zeros((len(batch), 1))
-            yield pd.DataFrame({"id": batch["id"], "severity": chances.sum(axis=1), "chance": chances[:, 0], "toxic": chances[:, 0] >= 0.5})
+            for row, texts in text_pieces(batch.column(1), PIECE_BYTES):
+                chances = own.chances(text_features(texts)) if own else np.zeros((len(texts), 1))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(row, len(texts)), *map(pa.array, (chances.sum(axis=1), chances[:, 0], chances[:, 0] >= 0.5))],
+                    ["id", "severity", "chance", "toxic"])
 
     kind = dict(documents.dtypes)[id_col]
     return (documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .mapInPandas(run, f"id {kind}, severity double, chance double, toxic boolean").withColumnRenamed("id", id_col))
+            .mapInArrow(run, f"id {kind}, severity double, chance double, toxic boolean").withColumnRenamed("id", id_col))
 
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
