@@ -28,11 +28,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Take out lines that ten or more sources share.
+    """Take out lines that ten or more sources share in ten or more different texts.
 
-    A document made mostly of such lines is one of many copies and is left whole for the next stage.
+    Shared lines of fewer texts belong to copies of one document, which the next stage handles.
     """
-    cleaned = remove_shared_lines(docs, max_share=0.5)
+    cleaned = remove_shared_lines(docs, min_contexts=10)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -44,6 +44,16 @@ def test_stages_keep_clean_documents(spark, rows):
     assert known.columns == single.columns == docs.columns
 
 
+def test_boilerplate_goes_from_short_pages_and_copies_stay(spark):
+    rng = random.Random(6)
+    footer = "all rights reserved by the owners of this page and of all others\nterms of use"
+    pages = [(i, f"{invented_text(rng, 'abcde', 3)}\n{footer}", "aa", f"s{i % 12}", 1, "x") for i in range(96)]
+    copy = "\n".join(invented_text(rng, "uvwxyz", 9) for _ in range(5))
+    copies = [(100 + i, copy, "uu", f"s{i}", 1, "x") for i in range(12)]
+    found = texts_of(pipeline.remove_boilerplate(spark, spark.createDataFrame(pages + copies, SCHEMA), ""))
+    assert found == Counter([r[1].split("\n")[0] for r in pages] + [copy] * 12)
+
+
 def test_mixture_counts_repeated_rows_once_each(spark, rows):
     docs = spark.createDataFrame(rows, SCHEMA)
     mixed = pipeline.mix_to_weights(spark, docs, "")
