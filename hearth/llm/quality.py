@@ -2,8 +2,9 @@
 
 Every stratum gets one strictness out of a fixed ladder.  A strictness sets the cutoffs of all measures
 at once, from the good documents of one half of the labels.  On the other half, the share of good
-documents that it would reject is bounded exactly (Clopper-Pearson), at a confidence divided by the
-number of bounds computed.  Only strictnesses whose bound is below ``max_loss`` may be used.
+documents that it would reject is bounded exactly (Clopper-Pearson), at an error divided by the
+number of strata.  Strictnesses are tried from lax to strict up to the first whose bound is above
+``max_loss``; this fixed order keeps the error without dividing it by their number.
 """
 
 from __future__ import annotations
@@ -116,8 +117,8 @@ def controlled_cutoffs(measures: DataFrame, labels: DataFrame, max_loss: float =
                        cost_of_loss: float = 10.0) -> dict[str, list[float]]:
     """For each stratum that has a usable strictness, the cutoff of every ratio.
 
-    ``labels`` has ``id`` and ``good`` (1 or 0).  Among the strictnesses whose loss is bounded by
-    ``max_loss``, the one that rejects most bad documents wins, each good one lost counting as
+    ``labels`` has ``id`` and ``good`` (1 or 0).  Among the strictnesses before the first whose loss
+    is not bounded by ``max_loss``, the one that rejects most bad documents wins, each good one lost counting as
     ``cost_of_loss`` bad ones; ties go to the laxer.  Strata with too few labels get no cutoffs.
     """
     ratios = _ratios()
@@ -137,12 +138,16 @@ def controlled_cutoffs(measures: DataFrame, labels: DataFrame, max_loss: float =
     tried = (labelled.where("not fits").join(F.broadcast(steps), "stratum").groupBy("stratum", "step")
              .agg(F.count_if(F.col("good") == 1).alias("good"), F.count_if((F.col("good") == 1) & over).alias("lost"),
                   F.count_if((F.col("good") == 0) & over).alias("caught")).collect())
+    share = error / max(1, len({row.stratum for row in tried}))
     chosen: dict[str, tuple] = {}
-    for row in tried:
-        if row.good and loss_bound(row.lost, row.good, error / len(tried)) <= max_loss:
-            merit = (row.caught - cost_of_loss * row.lost, row.step)
-            if merit > chosen.get(row.stratum, (-math.inf,)):
-                chosen[row.stratum] = merit
+    failed = set()
+    for row in sorted(tried, key=lambda r: -r.step):
+        if row.stratum in failed or not row.good or loss_bound(row.lost, row.good, share) > max_loss:
+            failed.add(row.stratum)
+            continue
+        merit = (row.caught - cost_of_loss * row.lost, row.step)
+        if merit > chosen.get(row.stratum, (-math.inf,)):
+            chosen[row.stratum] = merit
     return {stratum: cutoffs[stratum, step] for stratum, (_, step) in chosen.items()}
 
 
