@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearth.session import checkpoint_root
+from hearth.session import checkpoint_root, run_folder
 
 
 def row_key(id_col: str, text_col: str) -> list[Column]:
@@ -40,3 +40,13 @@ def text_pieces(texts: pa.Array, most_bytes: int) -> Iterator[tuple[int, list[by
             held, size, first = [], 0, row + 1
     if held:
         yield first, held
+
+
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """The frame written once as Parquet to a fresh shared folder, and read from there on.
+
+    Unlike a checkpoint it computes the frame a single time; partitions and row order are not kept.
+    """
+    path = run_folder(frame.sparkSession, purpose)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
