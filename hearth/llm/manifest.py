@@ -3,8 +3,8 @@
 Records are the leaves of one hash tree per group, and the groups' roots are the leaves of a last tree
 above them.  A node is the SHA-256 of up to eight consecutive children's hexadecimal digests.
 
-Proofs are made for many leaves at once: each run of up to 4,096 neighbouring leaves works out which nodes
-its leaves lack together, fetches each of those once, derives the nodes in between by itself, and
+Proofs are made for many leaves at once: each run of neighbouring leaves (4,096 unless told otherwise) works out
+which nodes its leaves lack together, fetches each of those once, derives the nodes in between by itself, and
 unfolds one proof per leaf from them.
 """
 
@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 from hearth.llm.common import stored
 
 ARITY = 8
-RUN_LEVELS = 4  # a run of leaves is a whole subtree of so many levels
-RUN = ARITY ** RUN_LEVELS
 TOP = -1  # number of the tree over the groups' roots
 NODE = "tree long, level int, place long, size long, digest string"
 
@@ -49,6 +47,7 @@ class Manifest:
     leaves: DataFrame
     nodes: DataFrame
     trees: int
+    run_levels: int
 
 
 def _numbered(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
@@ -74,12 +73,12 @@ def _digests(joined: list[str]) -> list[str]:
     return [sha256(text.encode()).hexdigest() for text in joined]
 
 
-def _climb(rows: pd.DataFrame) -> pd.DataFrame:
-    """The nodes above one run of neighbours, up to ``RUN_LEVELS`` levels or the root."""
+def _climb(rows: pd.DataFrame, levels: int) -> pd.DataFrame:
+    """The nodes above one run of neighbours, up to so many levels or the root."""
     rows = rows.sort_values("place")
     tree, level, place, size = (int(rows[c].iloc[0]) for c in ("tree", "level", "place", "size"))
     digests, found = rows["digest"].tolist(), []
-    for _ in range(RUN_LEVELS):
+    for _ in range(levels):
         if size == 1:
             break
         digests = _digests(["".join(digests[i:i + ARITY]) for i in range(0, len(digests), ARITY)])
@@ -89,24 +88,25 @@ def _climb(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(found) if found else pd.DataFrame(columns=["tree", "level", "place", "size", "digest"])
 
 
-def _nodes(leaves: DataFrame, largest: int) -> DataFrame:
+def _nodes(leaves: DataFrame, largest: int, run_levels: int) -> DataFrame:
     """All nodes of the trees over ``leaves`` (``tree, place, size, digest``); ``largest`` is the largest size."""
     base = leaves.select("tree", F.lit(0).alias("level"), "place", "size", "digest")
-    found, level = [base], 0
+    found, level, run = [base], 0, ARITY ** run_levels
     while largest > 1:
-        runs = base.where("size > 1").groupBy("tree", F.floor(F.col("place") / RUN).alias("run"))
-        found.append(stored(runs.applyInPandas(_climb, NODE), "manifest"))
-        level, largest = level + RUN_LEVELS, -(-largest // RUN)
+        runs = base.where("size > 1").groupBy("tree", F.floor(F.col("place") / run).alias("run"))
+        found.append(stored(runs.applyInPandas(lambda rows: _climb(rows, run_levels), NODE), "manifest"))
+        level, largest = level + run_levels, -(-largest // run)
         base = found[-1].where(F.col("level") == level)
     return reduce(DataFrame.unionByName, found)
 
 
-def build_manifest(records: DataFrame, digest: str, group: str, order: str) -> Manifest:
+def build_manifest(records: DataFrame, digest: str, group: str, order: str, run_levels: int = 4) -> Manifest:
     """Hash trees over ``records``: one per value of ``group`` (null is a group too), leaves by ``order``.
 
     Nulls come first in either order, text goes by its UTF-8 bytes, and rows equal in ``order`` go by digest.
     A null digest counts as that of a null field.  All columns of the records are kept, whatever their
-    names.  Without records there is no tree.
+    names.  Without records there is no tree.  One task hashes a run of leaves at a time: a subtree of
+    ``run_levels`` levels.
     """
     rows = stored(records.select(F.struct("*").alias("record"), F.coalesce(digest, record_digest(F.lit(None))).alias("digest"),
                                  F.col(group).alias("group"), F.col(order).alias("key")), "manifest")
@@ -117,12 +117,12 @@ def build_manifest(records: DataFrame, digest: str, group: str, order: str) -> M
     trees, largest = numbered.agg(F.max("trees")).first()[0], leaves.agg(F.max("size")).first()[0]
     leaves = leaves.join(numbered.drop("trees"), F.col("group").eqNullSafe(F.col("of"))).select("record", "digest", "tree", "place", "size")
     if not trees:
-        return Manifest(leaves, records.sparkSession.createDataFrame([], NODE), 0)
+        return Manifest(leaves, records.sparkSession.createDataFrame([], NODE), 0, run_levels)
     leaves = stored(leaves, "manifest")
-    inner = _nodes(leaves, largest)
+    inner = _nodes(leaves, largest, run_levels)
     roots = inner.where("size = 1").select(F.lit(TOP).cast("long").alias("tree"), F.col("tree").alias("place"),
                                            F.lit(trees).alias("size"), "digest")
-    return Manifest(leaves, inner.unionByName(_nodes(roots, trees)), trees)
+    return Manifest(leaves, inner.unionByName(_nodes(roots, trees, run_levels)), trees, run_levels)
 
 
 def _way_up(tree: int, places: np.ndarray, size: int, trees: int):
@@ -148,7 +148,7 @@ def prove(manifest: Manifest, chosen: Column | None = None) -> DataFrame:
     """
     trees = manifest.trees
     leaves = manifest.leaves if chosen is None else manifest.leaves.where(chosen)
-    leaves = leaves.withColumn("run", F.floor(F.col("place") / RUN))
+    leaves = leaves.withColumn("run", F.floor(F.col("place") / ARITY ** manifest.run_levels))
 
     def lacking(rows: pd.DataFrame) -> pd.DataFrame:
         tree, run, size = (int(rows[c].iloc[0]) for c in ("tree", "run", "size"))
