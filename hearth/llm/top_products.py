@@ -125,8 +125,9 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int = 5, id_col: s
         return pd.Series(low + spread % (high - low + 1)).astype("int32")
 
     placed = distinct.withColumn("bucket", bucket_of("length", F.pmod(F.xxhash64("ids"), F.lit(1 << 20))))
-    asked = rows.where("asks").groupBy("vector").agg(F.min("id").alias("rep")).withColumn("length", length)
-    asked = stored(asked, "top-products")
+    asked = rows.where("asks").groupBy("vector").agg(F.min("id").alias("rep"))
+    # Without a bound as yet, every query starts with the longest vectors.
+    asked = stored(asked.withColumns({"length": length, "least": F.lit(float("-inf")), "bucket": F.lit(buckets - 1)}), "top-products")
     blocks = math.ceil(asked.count() / block_rows) or 1
     asked = asked.withColumn("block", F.pmod(F.xxhash64("rep"), F.lit(blocks)).cast("int"))
 
@@ -140,7 +141,7 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int = 5, id_col: s
         return (visits.groupBy("block", "bucket").cogroup(placed.join(pairs, "bucket").groupBy("visitor", "bucket"))
                 .applyInPandas(search, "rep long, ids array<long>, scores array<double>"))
 
-    first = stored(searched(asked.withColumns({"least": F.lit(float("-inf")), "bucket": F.lit(buckets - 1)})), "top-products")
+    first = stored(searched(asked), "top-products")
     bounds = first.select("rep", F.when(F.size("scores") > k, F.array_min("scores")).otherwise(float("-inf")).alias("least"))
 
     def visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -151,7 +152,7 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int = 5, id_col: s
 
     found = first
     if buckets > 1:
-        bounded = asked.join(bounds, "rep").select("vector", "rep", "length", "block", "least")
+        bounded = asked.drop("least").join(bounds, "rep").select("vector", "rep", "length", "block", "least")
         found = first.unionByName(searched(bounded.mapInPandas(
             visits, "vector array<double>, rep long, length double, block int, least double, bucket int")))
     best = Window.partitionBy("rep").orderBy(F.desc("score"), "vec_id")
