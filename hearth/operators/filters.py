@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearth.functions.scalars import nan_to_null
@@ -62,9 +62,10 @@ def filter_places(panel: DataFrame, names: Sequence[str], col: str = "place_name
     return panel.where(F.col(col).isin(list(names)))
 
 
-def filter_since(df: DataFrame, date_col: str, start: str) -> DataFrame:
+def filter_since(df: DataFrame, date: str | Column, start: str) -> DataFrame:
     """Inclusive lower date bound."""
-    return df.where(F.col(date_col) >= F.lit(start).cast("date"))
+    date = F.col(date) if isinstance(date, str) else date
+    return df.where(date >= F.lit(start).cast("date"))
 
 
 def filter_matches(df: DataFrame, col: str, pattern: str) -> DataFrame:

@@ -160,7 +160,12 @@ def forecast(history: DataFrame, keys: Sequence[str], periods: int = 12) -> Data
             res.insert(len(res.columns) - 4, k, pdf[k].iloc[0])
         return res[[f.name for f in schema.fields]]
 
-    rows = history.select(*keys, "ds", "y").where(F.col("ds").isNotNull())
+    return _by_series(history.select(*keys, "ds", "y"), keys, per_series, schema)
+
+
+def _by_series(rows: DataFrame, keys: Sequence[str], fit, schema: T.StructType) -> DataFrame:
+    """``fit`` applied to each series' dated rows."""
+    rows = rows.where(F.col("ds").isNotNull())
     # Ship this module's model code with the function, so executors need
     # only NumPy and pandas, not this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -168,4 +173,42 @@ def forecast(history: DataFrame, keys: Sequence[str], periods: int = 12) -> Data
     # would pack all series into one task; spreading the series over the
     # cluster's cores by key keeps the fits parallel (the grouping reuses it).
     spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
-    return spread.groupBy(*keys).applyInPandas(per_series, schema)
+    return spread.groupBy(*keys).applyInPandas(fit, schema)
+
+
+def score_forecasts(rows: DataFrame, keys: Sequence[str], periods: int = 12) -> DataFrame:
+    """Each series' forecast against what followed, beside a forecast of no change.
+
+    ``rows`` are ``keys, ds, y, known``: the forecast sees the known rows only and is matched to the others
+    by calendar quarter.  Actual values that are missing or zero are ignored, and so are series without a
+    match.  Returns per series the number of actuals, both mean absolute percentage errors, and the share of
+    actuals within the forecast's bounds.  History and outcome come in one pass over the rows.
+    """
+    keys = list(keys)
+    types = {f.name: f.dataType for f in rows.schema.fields}
+    scores = ["naive_mape", "model_mape", "in_interval"]
+    schema = T.StructType([T.StructField(k, types[k]) for k in keys] + [T.StructField("n_actuals", T.LongType())]
+                          + [T.StructField(c, T.DoubleType()) for c in scores])
+    columns = schema.fieldNames()
+
+    def quarter(days) -> np.ndarray:
+        return _days(days).astype("datetime64[D]").astype("datetime64[M]").astype(np.int64) // 3
+
+    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
+        history, after = pdf[pdf["known"]], pdf[~pdf["known"] & pdf["y"].notna() & (pdf["y"] != 0)]
+        if history.empty or after.empty:
+            return pd.DataFrame(columns=columns)
+        ends = pd.DataFrame({"ds": quarter_ends_after_date(history["ds"].max(), periods)})
+        predicted = fit_predict(history, ends).assign(quarter=quarter(ends["ds"].to_numpy()))
+        found = after.assign(quarter=quarter(after["ds"].to_numpy())).merge(predicted, on="quarter")
+        if found.empty:
+            return pd.DataFrame(columns=columns)
+        valued = history[history["y"].notna()].sort_values("ds")["y"]
+        last = valued.iloc[-1] if len(valued) else np.nan
+        size = found["y"].abs()
+        model = (100 * (found["y"] - found["predicted_index"]).abs() / size).mean()
+        inside = found["y"].between(found["predicted_lower_bounds"], found["predicted_upper_bounds"]).mean()
+        return pd.DataFrame([[*pdf[keys].iloc[0], len(found), (100 * (found["y"] - last).abs() / size).mean(),
+                              model, inside if model == model else np.nan]], columns=columns)
+
+    return _by_series(rows.select(*keys, "ds", "y", "known"), keys, per_series, schema)

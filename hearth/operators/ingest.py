@@ -31,17 +31,21 @@ class Split(NamedTuple):
     quarantine: DataFrame
 
 
+def typed_hpi(hpi: DataFrame) -> DataFrame:
+    """Landed index rows, one for one, with NaN index values as NULL; text is kept exactly as landed."""
+    return hpi.select(
+        *[c for c in HPI_COLUMNS if c not in ("index_nsa", "index_sa")],
+        nan_to_null("index_nsa").alias("index_nsa"),
+        nan_to_null("index_sa").alias("index_sa"),
+    )
+
+
 def ingest_hpi(hpi: DataFrame) -> Split:
     """Typed index rows: exact repeats once, NaN index values as NULL.
 
     Rows without a level cannot be placed in any slice and are set aside.
-    Text is kept exactly as landed.
     """
-    typed = hpi.select(
-        *[c for c in HPI_COLUMNS if c not in ("index_nsa", "index_sa")],
-        nan_to_null("index_nsa").alias("index_nsa"),
-        nan_to_null("index_sa").alias("index_sa"),
-    )
+    typed = typed_hpi(hpi)
     rows = typed.where(F.col("level").isNotNull()).distinct()
     quarantine = (typed.where(F.col("level").isNull())
                   .withColumn("reason", F.lit("level is NULL")))

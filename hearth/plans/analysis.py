@@ -12,19 +12,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearth.functions.scalars import quarter_start
+from hearth.functions.scalars import quarter_start, round_half_even
 from hearth.functions.stats import pearson, varies
 from hearth.operators.correlation import (
     corr_benchmark_complete, corr_matrix, corr_series_matrix, corr_since, corr_with_benchmark,
 )
-from hearth.operators.filters import complete_periods, select_series
+from hearth.operators.filters import complete_periods, filter_since, select_series
 from hearth.operators.ingest import ingest_hpi
 from hearth.operators.joins import attach_benchmark, checked_broadcast
 from hearth.operators.profile import (
     approx_quartiles, count_places as count_places_by, describe_numeric, describe_schema,
     distinct_values, table_shape,
 )
-from hearth.operators.ranking import top_k
+from hearth.operators.ranking import first_rows, top_k
 from hearth.plans.panels import (
     HPI_TYPED_SQL, QUARTERLY_PANEL_SQL, build_quarterly_panel, quarterly_rates_all_series,
 )
@@ -47,10 +47,6 @@ def national_rows(panel: DataFrame, flavor: str | None = None) -> DataFrame:
                          flavor=flavor)
 
 
-def _since(df: DataFrame, start: str) -> DataFrame:
-    return df.where(quarter_start() >= F.lit(start).cast("date"))
-
-
 def corr_national_market_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """National index against market close and policy rate, for two flavors."""
     rows = national_rows(build_quarterly_panel(spark, source_dir)).where(
@@ -115,7 +111,7 @@ def corr_regions_market(spark: SparkSession, source_dir: str,
     """Matrix of the nation, the divisions and market close, high and low, from ``start``."""
     panel = build_quarterly_panel(spark, source_dir)
     regions = select_series(panel, level=NATION_LEVEL, flavor=PURCHASE_ONLY, hpi_type=TRADITIONAL)
-    macro = _since(_macro_quarters(panel), start)
+    macro = filter_since(_macro_quarters(panel), quarter_start(), start)
     market = ["avg_close", "max_high", "min_low"]
     # The market columns join the places as series of their own, one value per panel quarter;
     # the places are aligned to the panel quarters from ``start`` on.
@@ -135,8 +131,8 @@ def corr_regions_rate(spark: SparkSession, source_dir: str, start: str = REGIONS
     distinct quarters of those rows.
     """
     panel = build_quarterly_panel(spark, source_dir)
-    regions = _since(select_series(panel, level=NATION_LEVEL, flavor=PURCHASE_ONLY,
-                                   hpi_type=TRADITIONAL), start)
+    regions = filter_since(select_series(panel, level=NATION_LEVEL, flavor=PURCHASE_ONLY,
+                                         hpi_type=TRADITIONAL), quarter_start(), start)
     places = corr_with_benchmark(regions, "index_nsa", "fed_interest_rate", ["place_name"])
     rate = (regions.select("yr", "period", "fed_interest_rate").distinct()
             .agg(F.count("fed_interest_rate").alias("n"),
@@ -191,13 +187,27 @@ def metro_correlation_extremes(spark: SparkSession, source_dir: str, k: int = 10
     level = F.round("corr", 9)
 
     def side(name: str, order: Column) -> DataFrame:
-        best = corrs.orderBy(order, "place_name", "place_id").limit(k)
+        best = first_rows(corrs, k, [order, "place_name", "place_id"])
         place = F.row_number().over(Window.orderBy(order, "place_name", "place_id"))
         return best.select(F.lit(name).alias("side"), place.alias("rank"), *columns)
 
     return side("most", level.desc()).unionByName(side("least", level.asc()))
 
 
+def correlation_spread(spark: SparkSession, source_dir: str, digits: int = 3) -> DataFrame:
+    """How closely places follow the nation: the number of states and of metro areas at each rounded correlation.
+
+    Purchase-only indexes over the quarters that a place shares with the nation.  Places without a
+    coefficient are counted under NULL.
+    """
+    panel = build_quarterly_panel(spark, source_dir)
+    places = panel.where(F.col("level").isin(STATE_LEVEL, METRO_LEVEL) & (F.col("hpi_flavor") == PURCHASE_ONLY)
+                         & (F.col("hpi_type") == TRADITIONAL))
+    aligned = attach_benchmark(places, national_rows(panel, PURCHASE_ONLY), "index_nsa", "usa_index_nsa")
+    corrs = corr_with_benchmark(aligned, "index_nsa", "usa_index_nsa", ["level", "place_id", "place_name"])
+    return corrs.groupBy("level", round_half_even("corr", digits).alias("corr")).agg(F.count("*").alias("n_places"))
+
+
 def series_drawdowns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each series' largest fall from an earlier peak, with the dates of peak, trough and recovery."""
     return largest_falls(build_quarterly_panel(spark, source_dir))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hearth.functions.scalars import business_quarter_date
-from hearth.operators.forecast import forecast, future_dates
+from hearth.operators.filters import filter_matches
+from hearth.operators.forecast import forecast, future_dates, score_forecasts
 from hearth.operators.regression import (
     fit, linear_coefficients, linear_pipeline, polynomial_pipeline, regression_features as features,
     regression_metrics, split_train_test as split_rows,
@@ -78,9 +79,8 @@ def polynomial_holdout_metrics(spark: SparkSession, source_dir: str) -> DataFram
 def forecast_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The national all-transactions index through 2018 as ``place_name, ds, y``."""
     panel = build_quarterly_panel(spark, source_dir)
-    rows = panel.where((F.col("level") == NATION_LEVEL) & (F.col("hpi_flavor") == ALL_TRANSACTIONS)
-                       & (F.col("yr") <= HISTORY_END_YEAR)
-                       & F.col("place_name").rlike(NATION_PATTERN))
+    rows = filter_matches(panel, "place_name", NATION_PATTERN).where(
+        (F.col("level") == NATION_LEVEL) & (F.col("hpi_flavor") == ALL_TRANSACTIONS) & (F.col("yr") <= HISTORY_END_YEAR))
     return rows.select("place_name", business_quarter_date().alias("ds"),
                        F.col("index_nsa").alias("y"))
 
@@ -103,6 +103,14 @@ def forecast_all_series(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast(history, SERIES_KEY, HORIZON_QUARTERS)
 
 
+def forecast_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each series' forecast from 2018 was off in the years after, beside a forecast of no change."""
+    panel = build_quarterly_panel(spark, source_dir)
+    return score_forecasts(panel.select(
+        *SERIES_KEY, business_quarter_date().alias("ds"), F.col("index_nsa").alias("y"),
+        (F.col("yr") <= HISTORY_END_YEAR).alias("known")), SERIES_KEY, HORIZON_QUARTERS)
+
+
 def forecast_vs_actual(spark: SparkSession, source_dir: str) -> DataFrame:
     """The national forecast beside the actual index of 2020 and 2021, matched by quarter."""
     panel = build_quarterly_panel(spark, source_dir)

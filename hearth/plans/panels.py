@@ -1,21 +1,27 @@
 """Named jobs that ingest the landed tables and build the quarterly panels.
 
 Every job takes ``(spark, source_dir)``, where ``source_dir`` holds one
-Parquet file per landed table, and returns a DataFrame; nothing is collected.
+Parquet file per landed table, and returns a DataFrame.  Of a panel's sources, only
+the tables with one row per quarter are fetched while the job is built.
 The ``*_SQL`` constants state the same results in DuckDB SQL over views named
 like the landed tables; the test suite compares each job with its SQL.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearth.operators.columns import project_columns, rename_columns
+from hearth.operators.filters import drop_missing, filter_levels, filter_quarterly
 from hearth.operators.ingest import (
-    CURATED_BAR_COLUMNS, curate_bars, ingest_hpi, ingest_monthly, ingest_rates,
+    CURATED_BAR_COLUMNS, curate_bars, ingest_hpi, ingest_monthly, ingest_rates, typed_hpi,
 )
 from hearth.operators.joins import join_quarterly
 from hearth.operators.market import quarterly_market, quarterly_mean, quarterly_rates
+from hearth.operators.ranking import last_rows
 from hearth.schemas import (
     BENCHMARK_SYMBOL, HPI_COLUMNS, MARKET_COLUMNS, MARKET_DATASET, METRO_LEVEL,
     MONTHLY_PANEL_COLUMNS, PANEL_COLUMNS, POLICY_RATE_SERIES, PUERTO_RICO_LEVEL, STATE_LEVEL,
@@ -67,8 +73,7 @@ def latest_quarterly_market(spark: SparkSession, source_dir: str, n: int = 10) -
     days = curate_bars(read_price_bars(spark, source_dir), symbols=[BENCHMARK_SYMBOL],
                        values=["open", "high", "low", "close"]).rows
     q = quarterly_market(days).select("yr", "period", *MARKET_COLUMNS)
-    return (q.orderBy(F.desc("yr"), F.desc("period")).limit(n)
-            .orderBy("yr", "period"))
+    return last_rows(q, n, ["yr", "period"])
 
 
 def quarterly_monthly_means(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -93,10 +98,7 @@ def panel_rows(hpi_typed: DataFrame, levels: list[str] | None = None) -> DataFra
     By default every level except Puerto Rico (NULL levels were set aside by
     ingest); with ``levels`` only those levels, matched exactly.
     """
-    hpi = hpi_typed.where(F.col("frequency") == "quarterly")
-    if levels is None:
-        return hpi.where(F.col("level").isNotNull() & (F.col("level") != PUERTO_RICO_LEVEL))
-    return hpi.where(F.col("level").isin(levels))
+    return filter_quarterly(hpi_typed, [PUERTO_RICO_LEVEL]) if levels is None else filter_levels(hpi_typed, levels)
 
 
 def market_quarters(days: DataFrame, symbol: str = BENCHMARK_SYMBOL) -> DataFrame:
@@ -119,7 +121,7 @@ def assemble_panel(hpi_rows: DataFrame, market: DataFrame, rates: DataFrame,
 
     A quarter without market or rate data drops out; index columns pass unchanged.
     """
-    return join_quarterly(hpi_rows, market, rates).select(*columns)
+    return project_columns(join_quarterly(hpi_rows, market, rates), columns)
 
 
 def panel_hpi(spark: SparkSession, source_dir: str, levels: list[str] | None = None) -> DataFrame:
@@ -127,9 +129,16 @@ def panel_hpi(spark: SparkSession, source_dir: str, levels: list[str] | None = N
     return panel_rows(ingest_hpi(read_hpi_master(spark, source_dir)).rows, levels)
 
 
-def benchmark_quarters(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The benchmark symbol's quarterly market columns, from the landed bars."""
-    days = curate_bars(read_price_bars(spark, source_dir), symbols=[BENCHMARK_SYMBOL],
+def benchmark_quarters(spark: SparkSession, source_dir: str,
+                       scraped_before: dt.datetime | None = None) -> DataFrame:
+    """The benchmark symbol's quarterly market columns, from the landed bars.
+
+    With ``scraped_before``, as they were known then: later scrapes do not exist.
+    """
+    bars = read_price_bars(spark, source_dir)
+    if scraped_before is not None:
+        bars = bars.where(F.col("scraped_at") < F.lit(scraped_before))
+    days = curate_bars(bars, symbols=[BENCHMARK_SYMBOL],
                        values=["open", "high", "low", "close"]).rows
     return market_quarters(days)
 
@@ -164,6 +173,44 @@ def build_quarterly_panel(spark: SparkSession, source_dir: str) -> DataFrame:
                           policy_rate_quarters(spark, source_dir))
 
 
+def panel_as_of(spark: SparkSession, source_dir: str, as_of: str = "2010-01-15") -> DataFrame:
+    """The quarterly panel as it was known at the end of a past day (UTC).
+
+    Each scrape of a trading day holds until the next one, so the latest up to then gives the day's
+    prices, and days first scraped later are missing.  Only quarters that had ended count.  Index and rate
+    rows do not say when they arrived; they count from the end of their quarter.
+    """
+    day = dt.date.fromisoformat(as_of)
+    next_day = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+    over = F.last_day(F.make_date("yr", F.col("period") * 3, F.lit(1))) <= F.lit(day)
+    return assemble_panel(panel_hpi(spark, source_dir),
+                          benchmark_quarters(spark, source_dir, next_day).where(over),
+                          policy_rate_quarters(spark, source_dir).where(over))
+
+
+def panel_row_accounting(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the quarterly panel does with every landed index row: rows per year and outcome.
+
+    Of equal rows one is judged and the others are repeats.  Copies are counted first, then everything is
+    summed per quarter, so only sums meet the market and rate quarters.
+    """
+    once = typed_hpi(read_hpi_master(spark, source_dir)).groupBy(*HPI_COLUMNS).agg(F.count("*").alias("copies"))
+    unfit = (F.when(~F.col("frequency").eqNullSafe("quarterly"), "not quarterly")
+             .when(F.col("level").isNull(), "no level")
+             .when(F.col("level") == PUERTO_RICO_LEVEL, "excluded level"))
+    sums = once.groupBy("yr", "period", unfit.alias("unfit")).agg(
+        F.count("*").alias("judged"), F.sum(F.col("copies") - 1).alias("repeats"))
+    market = benchmark_quarters(spark, source_dir).select("yr", "period", F.lit(True).alias("has_market"))
+    rate = policy_rate_quarters(spark, source_dir).select("yr", "period", F.lit(True).alias("has_rate"))
+    outcome = F.coalesce("unfit", F.when(F.col("has_market").isNull(), "no market")
+                         .when(F.col("has_rate").isNull(), "no rate").otherwise("kept"))
+    judged = F.struct(outcome.alias("outcome"), F.col("judged").alias("n"))
+    repeats = F.struct(F.lit("repeat").alias("outcome"), F.col("repeats").alias("n"))
+    return (join_quarterly(sums, market, rate, how="left")
+            .select("yr", F.inline(F.array(judged, repeats))).where("n > 0")
+            .groupBy("yr", "outcome").agg(F.sum("n").alias("n_rows")))
+
+
 def build_local_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """The quarterly panel for states and metro areas only."""
     return assemble_panel(panel_hpi(spark, source_dir, levels=[STATE_LEVEL, METRO_LEVEL]),
@@ -291,6 +338,31 @@ JOIN (SELECT CAST(year(obs_date) AS INTEGER) AS yr, CAST(quarter(obs_date) AS IN
       FROM ({RATES_TYPED_SQL}) WHERE series_id = 'FEDFUNDS' GROUP BY ALL) r USING (yr, period)
 """
 
+PANEL_AS_OF_SQL = f"""
+SELECT * FROM ({QUARTERLY_PANEL_SQL.replace("FROM price_bars", "FROM price_bars WHERE scraped_at < TIMESTAMP '2010-01-16'")})
+WHERE last_day(make_date(yr, 3 * period, 1)) <= DATE '2010-01-15'
+"""
+
+PANEL_ROW_ACCOUNTING_SQL = f"""
+WITH once AS (
+  SELECT hpi_type, hpi_flavor, frequency, level, place_name, place_id, yr, period, count(*) AS copies
+  FROM (SELECT * REPLACE (CASE WHEN NOT isnan(index_nsa) THEN index_nsa END AS index_nsa,
+                          CASE WHEN NOT isnan(index_sa) THEN index_sa END AS index_sa) FROM hpi_master)
+  GROUP BY hpi_type, hpi_flavor, frequency, level, place_name, place_id, yr, period, index_nsa, index_sa),
+judged AS (
+  SELECT yr, copies,
+         CASE WHEN frequency <> 'quarterly' THEN 'not quarterly' WHEN level IS NULL THEN 'no level'
+              WHEN level = 'Puerto Rico' THEN 'excluded level'
+              WHEN (yr, period) NOT IN (SELECT (yr, period) FROM ({QUARTERLY_MARKET_SQL}) WHERE symbol = 'SPX') THEN 'no market'
+              WHEN (yr, period) NOT IN (SELECT (year(obs_date), quarter(obs_date)) FROM ({RATES_TYPED_SQL})
+                                        WHERE series_id = 'FEDFUNDS') THEN 'no rate'
+              ELSE 'kept' END AS outcome
+  FROM once)
+SELECT yr, outcome, count(*) AS n_rows FROM judged GROUP BY ALL
+UNION ALL
+SELECT yr, 'repeat', CAST(sum(copies - 1) AS BIGINT) FROM judged GROUP BY yr HAVING sum(copies) > count(*)
+"""
+
 INGEST_HPI_MASTER_SQL = HPI_TYPED_SQL
 CURATE_DAILY_BARS_SQL = CURATED_BARS_SQL
 INGEST_RATE_OBSERVATIONS_SQL = RATES_TYPED_SQL
@@ -307,13 +379,12 @@ def build_panel_from_csv(spark: SparkSession, hpi_path: str, daily_path: str, ra
     '.' meaning missing.  Columns are bound by header name.
     """
     hpi = ingest_hpi(read_hpi_csv(spark, hpi_path).select(*HPI_COLUMNS)).rows
-    daily = (read_market_daily_csv(spark, daily_path)
-             .where(F.col("Time").isNotNull()).dropDuplicates(["Time"])
-             .select(F.col("Time").alias("trade_date"), F.col("Open").alias("open"),
-                     F.col("High").alias("high"), F.col("Low").alias("low"),
-                     F.col("Close").alias("close"), F.lit(BENCHMARK_SYMBOL).alias("symbol")))
-    rates = (read_rate_series_csv(spark, rate_path, value_col=rate_column)
-             .where(F.col("DATE").isNotNull() & F.col(rate_column).isNotNull())
+    daily = (rename_columns(read_market_daily_csv(spark, daily_path),
+                            {"Time": "trade_date", "Open": "open", "High": "high", "Low": "low", "Close": "close"})
+             .where(F.col("trade_date").isNotNull()).dropDuplicates(["trade_date"])
+             .withColumn("symbol", F.lit(BENCHMARK_SYMBOL)))
+    rates = (drop_missing(read_rate_series_csv(spark, rate_path, value_col=rate_column), rate_column)
+             .where(F.col("DATE").isNotNull())
              .groupBy(F.lit(POLICY_RATE_SERIES).alias("series_id"), F.col("DATE").alias("obs_date"))
              .agg(F.expr(f"avg(DISTINCT `{rate_column}`)").alias("value")))
     return assemble_panel(panel_rows(hpi, levels), market_quarters(days=daily), rate_quarters(rates))

@@ -192,6 +192,42 @@ def state_change_vs_rate_change(spark: SparkSession, source_dir: str) -> DataFra
                          (F.col("rate") - F.col("prev_rate")).alias("rate_change"))
 
 
+def metro_growth_vs_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each metro area's prices grow faster than those of the state or states in its name.
+
+    Compares fourth-quarter all-transactions changes on the year before, over the years that have both.
+    """
+    panel = build_quarterly_panel(spark, source_dir)
+    rows = select_series(panel, flavor=ALL_TRANSACTIONS, hpi_type=TRADITIONAL, period=4)
+
+    def changes(level: str) -> DataFrame:
+        return with_prior_change(rows.where(F.col("level") == level)).where("pct_diff_to_prior_year IS NOT NULL")
+
+    # 'Calford-Norville, AB-CD (part)': the codes stand after the last comma, up to a parenthesis.
+    codes = F.split(F.trim(F.substring_index(F.substring_index("place_name", ",", -1), "(", 1)), "-")
+    metros = changes(METRO_LEVEL).where(F.col("place_name").contains(",")).select(
+        "place_id", "place_name", "yr", F.col("pct_diff_to_prior_year").alias("own"), F.explode(F.array_distinct(codes)).alias("state_id"))
+    states = changes(STATE_LEVEL).select(
+        F.col("place_id").alias("state_id"), F.col("place_name").alias("state_name"), "yr", F.col("pct_diff_to_prior_year").alias("of_state"))
+    return metros.join(states, ["state_id", "yr"]).groupBy("place_id", "place_name", "state_id", "state_name").agg(
+        F.count("*").alias("n_years"), F.avg(F.col("own") - F.col("of_state")).alias("avg_gap"),
+        F.count_if(F.col("own") > F.col("of_state")).alias("years_ahead"))
+
+
+METRO_GROWTH_VS_STATE_SQL = f"""
+WITH c AS (SELECT *, 100 * (index_nsa - before) / before AS change FROM (
+             SELECT *, lag(index_nsa) OVER (PARTITION BY level, place_name, place_id ORDER BY yr) AS before
+             FROM ({QUARTERLY_PANEL_SQL}) WHERE period = 4 AND hpi_flavor = 'all-transactions' AND hpi_type = 'traditional')
+           WHERE before <> 0 AND index_nsa IS NOT NULL),
+m AS (SELECT DISTINCT place_id, place_name, yr, change,
+             unnest(string_split(trim(string_split(string_split(place_name, ',')[-1], '(')[1]), '-')) AS state_id
+      FROM c WHERE level = 'MSA' AND contains(place_name, ','))
+SELECT m.place_id, m.place_name, m.state_id, s.place_name AS state_name, count(*) AS n_years, avg(m.change - s.change) AS avg_gap,
+       count(*) FILTER (m.change > s.change) AS years_ahead
+FROM m JOIN c s ON s.level = 'State' AND s.place_id = m.state_id AND s.yr = m.yr GROUP BY ALL
+"""
+
+
 def metro_yearly_change_leaders(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
     """Per year, the ``k`` metro areas with the largest and the ``k`` with the smallest
     fourth-quarter all-transactions change on their previous year (a top-k report)."""

@@ -10,6 +10,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from hearth.schemas import SOURCE_SCHEMAS
+
 SOURCE_TABLES = ["hpi_master", "price_bars", "rate_observations", "monthly_values",
                  "api_payloads", "price_pages"]
 
@@ -40,6 +42,17 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def landed(spark, tmp_path):
+    """Writes rows, given as dicts by table, as landed tables and returns their folder; other tables are empty."""
+    def write(**tables) -> str:
+        for name, schema in SOURCE_SCHEMAS.items():
+            rows = [tuple(row.get(c) for c in schema.names) for row in tables.get(name, [])]
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(str(tmp_path / f"{name}.parquet"))
+        return str(tmp_path)
+    return write
+
+
 def duck_for(scale: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
