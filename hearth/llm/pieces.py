@@ -15,24 +15,29 @@ from __future__ import annotations
 import math
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from hearth.llm.common import text_pieces
+
 SPACE = "▁"
 NO_PIECE = -1
-KEPT_WORDS = 200_000
+KEPT_LETTERS = 1 << 24  # of words and pieces together; beyond it the kept words are forgotten
+RUN_BYTES = 1 << 20
 KEPT_STEPS = 1_000_000
 BYTES_WEIGHT = 1e6
 MODEL_FILE = "piece_bpe_32k.model"
 
 
 class PieceTransducer(dict):
-    """Encodes words (kept for reuse, as keys of this mapping) and whole texts."""
+    """Encodes words (numbered and kept for reuse, as keys of this mapping) and whole texts."""
 
     def __init__(self, pieces: list[str], scores: list[float], normal: list[bool], bytes_: dict[int, int], merges: bool):
         super().__init__()
@@ -44,7 +49,8 @@ class PieceTransducer(dict):
         #: Every piece with its id, and every beginning of one that is no piece itself.
         self.arcs = {p[:n]: NO_PIECE for p, is_normal in zip(pieces, normal) if is_normal for n in range(1, len(p))}
         self.arcs.update((p, i) for i, (p, is_normal) in enumerate(zip(pieces, normal)) if is_normal)
-        self.steps: dict[tuple[int, int], bool] = {}
+        self._forget()
+        self.steps: dict[int, bool] = {}
         self.edges: dict[tuple[int, int], list[tuple[str, float]]] = {}
         # No piece reaches over these places, so what lies between them can be encoded by itself.
         inner = any(SPACE in p.lstrip(SPACE) for p in self.arcs)
@@ -52,15 +58,21 @@ class PieceTransducer(dict):
         self.plain_words = not inner and not line
         self.words = re.compile(r"(?s).+" if inner or line else rf"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
+
     def __reduce__(self):
         normal = [self.arcs.get(p) == i for i, p in enumerate(self.pieces)]
         return PieceTransducer, (self.pieces, self.scores, normal, self.byte_ids, self.merges)
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        path = self.shortest_path(word)
-        if len(self) < KEPT_WORDS:
-            self[word] = path
-        return path
+    def _forget(self) -> None:
+        self.clear()
+        self.paths, self.ends, self.letters = array("i"), array("q", [0]), 0
+
+    def __missing__(self, word: str) -> int:
+        number = self[word] = len(self.ends) - 1
+        self.paths.extend(self.shortest_path(word))
+        self.ends.append(len(self.paths))
+        self.letters += len(word)
+        return number
 
     def _last_merge(self, piece: str) -> tuple[str, str] | None:
         """The two parts that are merged last when a piece is built from its characters.
@@ -97,36 +109,39 @@ class PieceTransducer(dict):
 
     def _may_follow(self, left: int, right: int) -> bool:
         """Whether no merge reaches over the border between two pieces."""
-        if left == NO_PIECE:
-            return True
-        found = self.steps.get((left, right))
-        if found is None:
-            found = True
-            for a, a_until in self._edge(left, 1):
-                for b, b_until in self._edge(right, 0):
-                    both = self.arcs.get(a + b, NO_PIECE)
-                    # Of two equal merges the left one comes first.
-                    if both != NO_PIECE and self.scores[both] > a_until and self.scores[both] >= b_until:
-                        found = False
-            if len(self.steps) < KEPT_STEPS:
-                self.steps[left, right] = found
+        found = True
+        for a, a_until in self._edge(left, 1):
+            for b, b_until in self._edge(right, 0):
+                both = self.arcs.get(a + b, NO_PIECE)
+                # Of two equal merges the left one comes first.
+                if both != NO_PIECE and self.scores[both] > a_until and self.scores[both] >= b_until:
+                    found = False
+        if len(self.steps) < KEPT_STEPS:
+            self.steps[left << 32 | right] = found
         return found
 
-    def shortest_path(self, word: str) -> tuple[int, ...]:
+    def shortest_path(self, word: str) -> list[int]:
         """Ids along the best path through the lattice of a normalised word."""
         path = self._open_path(word) if self.merges else self._least_path(word)
-        return tuple(chain.from_iterable([piece] if piece != NO_PIECE else [self.byte_ids[b] for b in word[at].encode()]
-                                         for at, piece in path))
+        found = []
+        for at, piece in path:
+            if piece != NO_PIECE:
+                found.append(piece)
+            else:
+                found += [self.byte_ids[b] for b in word[at].encode()]
+        return found
 
     def _pieces_at(self, word: str, at: int) -> list[tuple[int, int]]:
         """Arcs out of a place: where they end and their piece, the longest last."""
-        found, get = [], self.arcs.get
-        for end in range(at + 1, len(word) + 1):
-            piece = get(word[at:end])
-            if piece is None:
-                break
+        found, get, size, end = [], self.arcs.get, len(word), at + 1
+        piece = get(word[at])
+        while piece is not None:
             if piece != NO_PIECE:
                 found.append((end, piece))
+            if end == size:
+                break
+            end += 1
+            piece = get(word[at:end])
         if not found or found[0][0] > at + 1:
             found.insert(0, (at + 1, NO_PIECE))
         return found
@@ -134,11 +149,18 @@ class PieceTransducer(dict):
     def _open_path(self, word: str) -> list[tuple[int, int]]:
         """The only path whose steps all weigh nothing, searched from the longest pieces on."""
         size, path, open_, dead = len(word), [], [self._pieces_at(word, 0)] if word else [], set()
-        at, last = 0, NO_PIECE
+        steps, at, last = self.steps, 0, NO_PIECE
         while at < size:
-            if open_[-1]:
-                end, piece = open_[-1].pop()
-                if (end, piece) not in dead and self._may_follow(last, piece):
+            arcs = open_[-1]
+            if arcs:
+                arc = end, piece = arcs.pop()
+                if last == NO_PIECE or piece == NO_PIECE:
+                    allowed = True
+                else:
+                    allowed = steps.get(last << 32 | piece)
+                    if allowed is None:
+                        allowed = self._may_follow(last, piece)
+                if allowed and arc not in dead:
                     path.append((at, piece))
                     at, last = end, piece
                     if at < size:
@@ -165,14 +187,35 @@ class PieceTransducer(dict):
             end = at
         return path[::-1]
 
-    def encode(self, text: str) -> list[int]:
+    def _words(self, text: str) -> list[str]:
         if not text:
             return []
         if self.plain_words and text[0] != " " and "  " not in text and SPACE not in text:
-            words = (SPACE + text.replace(" ", f" {SPACE}").replace("\n", " \n ")).split(" ")
-        else:
-            words = self.words.findall(SPACE + text.replace(" ", SPACE))
-        return list(chain.from_iterable(map(self.__getitem__, words)))
+            return (SPACE + text.replace(" ", f" {SPACE}").replace("\n", " \n ")).split(" ")
+        return self.words.findall(SPACE + text.replace(" ", SPACE))
+
+    def encode_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's begin and end."""
+        if self.letters + len(self.paths) > KEPT_LETTERS:
+            self._forget()
+        words = [self._words(text) for text in texts]
+        firsts = np.cumsum([0, *map(len, words)])
+        numbers = np.fromiter(map(self.__getitem__, chain.from_iterable(words)), np.int64, firsts[-1])
+        ends, paths = np.array(self.ends), np.array(self.paths)
+        begins = ends[numbers]
+        sizes = ends[numbers + 1] - begins
+        places = np.concatenate([[0], np.cumsum(sizes)])
+        return paths[np.arange(places[-1]) + np.repeat(begins - places[:-1], sizes)], places[firsts]
+
+    def encode(self, text: str) -> list[int]:
+        return self.encode_all([text])[0].tolist()
+
+    def decode_all(self, ids: np.ndarray, places: np.ndarray) -> list[bytes]:
+        """The UTF-8 bytes of all texts, each with the space that encoding puts before it."""
+        found = pa.array(self.output, pa.large_binary()).take(pa.array(ids))
+        ends = np.frombuffer(found.buffers()[1], np.int64, len(ids) + 1)[places].tolist()
+        joined = memoryview(found.buffers()[2] or b"")
+        return [bytes(joined[a:b]) for a, b in zip(ends, ends[1:])]
 
     def decode(self, ids: list[int]) -> str:
         """The text of the ids; bytes that form no character become replacement characters."""
@@ -207,13 +250,12 @@ def encode_pieces(documents: DataFrame, transducer: PieceTransducer, id_col: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                texts = [t or "" for t in part.column(1).to_pylist()]
-                found = [own.encode(t) for t in texts]
+            for first, texts in text_pieces(batch.column(1), RUN_BYTES):
+                ids, places = own.encode_all([text.decode() for text in texts])
+                exact = [found == (text and b" " + text) for found, text in zip(own.decode_all(ids, places), texts)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(found, pa.list_(pa.int32())), pa.array(map(len, found), pa.int32()),
-                     pa.array([own.decode(f) == t for f, t in zip(found, texts)])], [id_col, "pieces", "n_pieces", "exact"])
+                    [batch.column(0).slice(first, len(texts)), pa.ListArray.from_arrays(pa.array(places, pa.int32()), pa.array(ids, pa.int32())),
+                     pa.array(np.diff(places), pa.int32()), pa.array(exact)], [id_col, "pieces", "n_pieces", "exact"])
 
     return documents.select(id_col, text_col).mapInArrow(
         run, f"`{id_col}` {dict(documents.dtypes)[id_col]}, pieces array<int>, n_pieces int, exact boolean")
