@@ -25,7 +25,8 @@ def brute_pearson(xs, ys):
     sxx, syy = ((x - x.mean()) ** 2).sum(), ((y - y.mean()) ** 2).sum()
     if sxx == 0 or syy == 0:
         return len(both), None
-    return len(both), float(((x - x.mean()) * (y - y.mean())).sum() / math.sqrt(sxx * syy))
+    # Squares of tiny values lose digits, which can carry the quotient past 1.
+    return len(both), max(-1.0, min(1.0, float(((x - x.mean()) * (y - y.mean())).sum() / math.sqrt(sxx * syy))))
 
 
 @settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
