@@ -24,7 +24,7 @@ def pearson(x: str | Column, y: str | Column) -> Column:
     sxy = F.regr_sxy(y, x)
     sxx = F.regr_sxx(y, x)
     syy = F.regr_syy(y, x)
-    r = F.try_divide(sxy, F.sqrt(sxx * syy))
+    r = F.try_divide(sxy, F.sqrt(sxx) * F.sqrt(syy))  # the product of both could leave the range of doubles
     # greatest/least skip NULLs, so guard NULL before clamping.
     return F.when(r.isNotNull() & varies(F.when(y.isNotNull(), x)) & varies(F.when(x.isNotNull(), y)), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 

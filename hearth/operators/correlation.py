@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -68,6 +69,47 @@ def corr_matrix(df: DataFrame, variables: Sequence[str] | Mapping[str, Column],
     return out.select(*fields, "corr")
 
 
+def corr_matrix_by_quarter(df: DataFrame, free: Sequence[str], fixed: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """The matrix of ``corr_matrix`` for rows of which most columns are ``fixed`` within a quarter.
+
+    ``fixed`` holds ``yr`` and ``period``.  Rows are summed up once per quarter: counts, means and squared
+    deviations of the ``free`` columns and their products.  That table is bounded by the calendar; every
+    pair's coefficient follows from it, so rows are neither repeated for each pair nor shuffled.
+    """
+    def sums(x: Column, y: Column) -> Column:
+        x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
+        return F.array(F.count(x).cast("double"), F.avg(x), F.avg(y), F.regr_sxx(x, x), F.regr_sxx(y, y), F.regr_sxy(y, x),
+                       F.min(x), F.max(x), F.min(y), F.max(y))
+
+    number = {c: F.col(c).cast("double") for c in names}
+    inner = [(a, b) for i, a in enumerate(free) for b in free[i:]]
+    rows = df.groupBy("yr", "period").agg(
+        F.count("*").alias("_n"), *[F.max(number[c]).alias(f"_{c}") for c in fixed],
+        *[sums(number[a], number[b]).alias(f"{a} {b}") for a, b in inner]).collect()
+
+    def quarter(row: Row, a: str, b: str) -> list[float | None]:
+        if (a, b) in inner:
+            return row[f"{a} {b}"]
+        # A fixed column is its own mean and never deviates.
+        (n_a, mean_a, low_a, high_a, dev_a), (n_b, mean_b, low_b, high_b, dev_b) = [
+            [(s := row[f"{c} {c}"])[0], s[1], s[6], s[7], s[3]] if c in free else [row["_n"] if row[f"_{c}"] is not None else 0, *[row[f"_{c}"]] * 3, 0.0]
+            for c in (a, b)]
+        return [min(n_a, n_b), mean_a, mean_b, dev_a, dev_b, 0.0, low_a, high_a, low_b, high_b]
+
+    found = []
+    for i, a in enumerate(names):
+        for b in names[i:]:
+            n, mean_a, mean_b, xx, yy, xy, low_a, high_a, low_b, high_b = np.array(
+                [s for row in rows if (s := quarter(row, a, b))[0]], dtype=float).reshape(-1, 10).T
+            corr = None
+            if len(n) and low_a.min() < high_a.max() and low_b.min() < high_b.max():
+                x, y = (mean - np.average(mean, weights=n) for mean in (mean_a, mean_b))
+                spread = np.sqrt((xx + n * x * x).sum()) * np.sqrt((yy + n * y * y).sum())
+                corr = 1.0 if a == b else float(np.clip((xy + n * x * y).sum() / spread, -1.0, 1.0)) if spread else None
+            found += [(*pair, int(n.sum()), corr) for pair in dict.fromkeys([(a, b), (b, a)])]
+    return df.sparkSession.createDataFrame(found, "left_name string, right_name string, n long, corr double")
+
+
 def wide_by_name(long: DataFrame, names: Sequence[str], value: str,
                  name_col: str = "place_name", index: Sequence[str] = ("yr", "period")
                  ) -> tuple[DataFrame, dict[str, Column]]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hearth.functions.scalars import quarter_start, round_half_even
 from hearth.functions.stats import pearson, varies
 from hearth.operators.correlation import (
-    corr_benchmark_complete, corr_matrix, corr_series_matrix, corr_since, corr_with_benchmark,
+    corr_benchmark_complete, corr_matrix, corr_matrix_by_quarter, corr_series_matrix, corr_since, corr_with_benchmark,
 )
 from hearth.operators.filters import complete_periods, filter_since, select_series
 from hearth.operators.ingest import ingest_hpi
@@ -73,8 +73,8 @@ def corr_matrix_macro(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def corr_numeric_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Matrix of every numeric panel column, year and quarter included, over all rows."""
-    panel = build_quarterly_panel(spark, source_dir)
-    return corr_matrix(panel, {c: F.col(c).cast("double") for c in NUMERIC_PANEL_COLUMNS})
+    fixed = [c for c in NUMERIC_PANEL_COLUMNS if not c.startswith("index_")]
+    return corr_matrix_by_quarter(build_quarterly_panel(spark, source_dir), ["index_nsa", "index_sa"], fixed, NUMERIC_PANEL_COLUMNS)
 
 
 def corr_matrix_since(spark: SparkSession, source_dir: str,

@@ -153,9 +153,11 @@ def national_trends(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def macro_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row of market close, high, low and policy rate per quarter of the panel."""
-    rows = (build_quarterly_panel(spark, source_dir)
-            .select("yr", "period", "avg_close", "max_high", "min_low", "fed_interest_rate")
-            .distinct())
+    return _macro_series(build_quarterly_panel(spark, source_dir))
+
+
+def _macro_series(panel: DataFrame) -> DataFrame:
+    rows = panel.select("yr", "period", "avg_close", "max_high", "min_low", "fed_interest_rate").distinct()
     return rows.select(quarter_start().alias("date"), "yr", "period", "avg_close", "max_high",
                        "min_low", "fed_interest_rate")
 
@@ -345,8 +347,11 @@ def regional_trends(spark: SparkSession, source_dir: str, start: str = "1991-01-
     The wide table (one row per quarter date) is the data behind a regional
     trend chart; the places are the fixed set of divisions and the nation.
     """
-    rows = select_series(build_quarterly_panel(spark, source_dir), level=NATION_LEVEL,
-                         flavor=PURCHASE_ONLY, hpi_type=TRADITIONAL)
+    return _regional_trends(build_quarterly_panel(spark, source_dir), start)
+
+
+def _regional_trends(panel: DataFrame, start: str) -> DataFrame:
+    rows = select_series(panel, level=NATION_LEVEL, flavor=PURCHASE_ONLY, hpi_type=TRADITIONAL)
     rows = rows.withColumn("date", quarter_start()).where(F.col("date") >= F.lit(start).cast("date"))
     return pivot_places(rows, "index_nsa", index=("date",)).orderBy("date")
 
@@ -356,10 +361,11 @@ def regions_beside_market(spark: SparkSession, source_dir: str, start: str = "19
 
     A quarter that only one side has keeps its row, with NULL for the other.
     """
-    market = (macro_series(spark, source_dir)
+    panel = build_quarterly_panel(spark, source_dir)
+    market = (_macro_series(panel)
               .select("date", "avg_close", "max_high", "min_low", "fed_interest_rate")
               .where(F.col("date") >= F.lit(start).cast("date")))
-    return align_series([regional_trends(spark, source_dir, start), market]).orderBy("date")
+    return align_series([_regional_trends(panel, start), market]).orderBy("date")
 
 
 STATE_CHANGE_VS_RATE_CHANGE_SQL = _PANEL_CTE + f"""

@@ -12,7 +12,8 @@ from hearth.functions.stats import pair_count, pearson
 from hearth.operators.changes import pct_change_between
 
 values = st.one_of(st.none(), st.sampled_from([0.0, 1.0, 2.5, 100.0]),
-                   st.floats(min_value=-1e3, max_value=1e3, allow_nan=False))
+                   # Squares of smaller values than these lose their digits.
+                   st.floats(min_value=-1e3, max_value=1e3, allow_nan=False).map(lambda v: v if abs(v) > 1e-140 else 0.0))
 pairs = st.lists(st.tuples(st.sampled_from("abc"), values, values), min_size=0, max_size=25)
 
 
@@ -25,8 +26,7 @@ def brute_pearson(xs, ys):
     sxx, syy = ((x - x.mean()) ** 2).sum(), ((y - y.mean()) ** 2).sum()
     if sxx == 0 or syy == 0:
         return len(both), None
-    # Squares of tiny values lose digits, which can carry the quotient past 1.
-    return len(both), max(-1.0, min(1.0, float(((x - x.mean()) * (y - y.mean())).sum() / math.sqrt(sxx * syy))))
+    return len(both), float(((x - x.mean()) * (y - y.mean())).sum() / (math.sqrt(sxx) * math.sqrt(syy)))
 
 
 @settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
