@@ -1,9 +1,9 @@
 """Mixing sources to target weights by weighted fair queueing.
 
 The documents of each source queue in shuffled order, up to ``max_repeats`` times over.  A document's
-virtual finish time is the words its source has sent once it is through, divided by the source's target:
-all sources advance in step with their targets, and at time 1 the whole budget is spent.  Sorting by
-finish time gives the order of the mix, and what finishes later is cut.
+virtual time is the words its source has sent once half of it is through, divided by the source's target:
+all sources advance in step with their targets, and about time 1 the whole budget is spent.  Sorting all
+turns by time gives the order of the mix, which is cut where its words reach the budget.
 """
 
 from __future__ import annotations
@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hearth.llm.common import stored
 from hearth.operators.joins import checked_broadcast
 
 WORD = r"[^\x20\x09-\x0D]+"
 SHUFFLE_SLOTS = 4096
+TIME_SLOTS = 4096
 
 
 def word_count(text: Column) -> Column:
@@ -46,17 +48,38 @@ def source_targets(totals: DataFrame, max_repeats: int) -> DataFrame:
                     .alias("target"), F.row_number().over(by_level).alias("queue")))
 
 
+def time_of_budget(turns: DataFrame, budget: int) -> float:
+    """The latest time up to which the ``size`` of all ``turns``, in order of ``time``, stays within the budget.
+
+    The order is never summed in one task: the cluster adds up stretches of time, and the one in which the
+    budget runs out is divided again until a single time is left.  -1 if not even the first turn fits.
+    """
+    cut, (low, high) = -1.0, turns.agg(F.min("time"), F.max("time")).first()
+    while low is not None:
+        slot = F.floor((F.col("time") - low) / ((high - low) or 1.0) * TIME_SLOTS)
+        stretches = (turns.where(F.col("time").between(low, high)).groupBy(slot.alias("slot"))
+                     .agg(F.sum("size").alias("words"), F.min("time").alias("low"), F.max("time").alias("high")).orderBy("slot").collect())
+        low = None
+        for stretch in stretches:
+            if stretch.words > budget:
+                if stretch.low < stretch.high:
+                    low, high = stretch.low, stretch.high
+                break
+            budget, cut = budget - stretch.words, stretch.high
+    return cut
+
+
 def mix_sources(documents: DataFrame, weights: DataFrame | None = None, max_repeats: int = 3, id_col: str = "doc_id",
                 text_col: str = "text", source_col: str = "source", seed: int = 11) -> DataFrame:
     """How often the mix takes each document, in the order of the mix.
 
     ``weights`` has ``source`` and a positive ``weight`` for every source; by default they are 1, 2, 3,
-    repeating.  Returns ``doc_id, size, source_size, target, repeats, taken, finish``, one row per input
+    repeating.  Returns ``doc_id, size, source_size, target, repeats, taken, time``, one row per input
     row: its words, those of its source, the source's target, how often it is taken (0 to
-    ``max_repeats``), the words that makes, and the finish time of its first turn.  Null texts and texts
+    ``max_repeats``), the words that makes, and the virtual time of its first turn.  Null texts and texts
     without a word have size 0 and take nothing; a null source is a source; repeated rows queue one by
-    one; other columns are ignored.  A document at the cut is taken if at least half of it lies before.
-    The shuffle depends on the id and seed only, so reruns agree.
+    one; other columns are ignored.  All documents together make up the budget.  The shuffle depends on
+    the id and seed only, so reruns agree.
     """
     sized = documents.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
                              F.xxhash64(F.lit(seed), F.col(id_col)).alias("turn"))
@@ -74,14 +97,17 @@ def mix_sources(documents: DataFrame, weights: DataFrame | None = None, max_repe
     slots = (queued.groupBy("queue", "slot").agg(F.sum("size").alias("words"))
              .select("queue", "slot", F.coalesce(F.sum("words").over(ahead), F.lit(0)).alias("ahead")))
     within = Window.partitionBy("queue", "slot").orderBy("turn", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    sent = (queued.withColumn("within", F.sum("size").over(within)).join(slots, ["queue", "slot"])
-            .withColumn("sent", F.col("ahead") + F.col("within")))
-    turns = F.filter(F.sequence(F.lit(0), F.lit(max_repeats - 1)), lambda n: F.col("sent") + n * F.col("source_size")
-                     - F.col("size") / 2 <= F.col("target"))
-    return (sent.withColumn("repeats", F.when(F.col("size") > 0, F.size(turns)).otherwise(0))
+    sent = stored(queued.withColumn("within", F.sum("size").over(within)).join(slots, ["queue", "slot"])
+                  .select("doc_id", "size", "source_size", "target", (F.col("ahead") + F.col("within") - F.col("size") / 2).alias("half")),
+                  "mixture")
+    times = F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), lambda n: F.try_divide(F.col("half") + n * F.col("source_size"), "target"))
+    turns = sent.where("size > 0").select("size", F.explode(times).alias("time"))
+    cut = time_of_budget(turns, sent.agg(F.sum("size")).first()[0])
+    repeats = F.when(F.col("size") > 0, F.size(F.filter(times, lambda time: time <= cut))).otherwise(0)
+    return (sent.withColumn("repeats", repeats)
             .select("doc_id", "size", "source_size", "target", "repeats", (F.col("size") * F.col("repeats")).alias("taken"),
-                    F.coalesce(F.try_divide("sent", "target"), F.lit(0.0)).alias("finish"))
-            .orderBy("finish", "doc_id"))
+                    F.coalesce(F.try_divide("half", "target"), F.lit(0.0)).alias("time"))
+            .orderBy("time", "doc_id"))
 
 
 def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:
