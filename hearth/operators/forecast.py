@@ -10,8 +10,10 @@ The model, after Taylor and Letham, "Forecasting at Scale" (2018):
 * the season is one level per calendar quarter (history and forecast dates
   fall on different days of the quarter, so quarter indicators are used
   rather than a Fourier series);
-* the interval adds to the residual variance the variance of future slope
-  changes, estimated from the fitted ones, so it widens with the horizon.
+* the interval adds to the residual variance that of future slope changes,
+  so it widens with the horizon.  It is taken from the fitted changes, or from
+  how far the series strayed from its course over as many quarters in the
+  past, whichever is more.
 
 Everything is closed-form: reruns give the same numbers.
 """
@@ -65,6 +67,24 @@ def _quarters(days: np.ndarray) -> np.ndarray:
     return months // 3 + 1
 
 
+def past_misses(quarter: np.ndarray, y: np.ndarray, horizon: int) -> np.ndarray:
+    """Mean square by which a series left the course of its last four quarters, 0 to ``horizon`` quarters on.
+
+    Misses are taken relative to the value they start from and given for the latest value.  Horizons that
+    the history does not cover get the greatest miss of the shorter ones.
+    """
+    values = np.full(quarter[-1] - quarter[0] + 1, np.nan)
+    values[quarter - quarter[0]] = y
+    start = np.where(values[4:] == 0, np.nan, values[4:])
+    pace = (values[4:] - values[:-4]) / 4
+    found = np.zeros(horizon + 1)
+    for ahead in range(1, min(horizon, len(start) - 1) + 1):
+        miss = (start[ahead:] - start[:-ahead] - ahead * pace[:-ahead]) / start[:-ahead]
+        miss = miss[~np.isnan(miss)]
+        found[ahead] = np.mean(miss ** 2) if len(miss) else 0.0
+    return np.maximum.accumulate(found) * y[-1] ** 2
+
+
 def fit_predict(history: pd.DataFrame, dates: pd.DataFrame) -> pd.DataFrame:
     """Fit one series' history ``(ds, y)`` and predict on ``dates`` (``ds``).
 
@@ -115,7 +135,10 @@ def fit_predict(history: pd.DataFrame, dates: pd.DataFrame) -> pd.DataFrame:
     # A change point is expected about every (1 / k) of the history; each
     # moves the slope by a draw with the fitted changes' variance.
     rate = k / CHANGEPOINT_RANGE if k else 0.0
-    var = sigma2 + slope_var * rate * ahead ** 3 / 3.0
+    number = day.astype("datetime64[D]").astype("datetime64[M]").astype(np.int64) // 3
+    beyond = np.maximum(dday.astype("datetime64[D]").astype("datetime64[M]").astype(np.int64) // 3 - number[-1], 0)
+    strayed = past_misses(number, ys, int(beyond.max(initial=0)))[beyond]
+    var = sigma2 + np.maximum(slope_var * rate * ahead ** 3 / 3.0, strayed)
     half = Z80 * np.sqrt(var)
     return pd.DataFrame({"ds": target, "predicted_index": pred * scale,
                          "predicted_lower_bounds": (pred - half) * scale,

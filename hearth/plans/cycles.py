@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hearth.functions.scalars import pct_change
 from hearth.functions.stats import pair_count, pearson
+from hearth.operators.clusters import EXACT, group_profiles
 from hearth.operators.ingest import ingest_hpi, typed_hpi
 from hearth.operators.joins import checked_broadcast, join_quarterly
 from hearth.operators.filters import select_series
@@ -19,7 +20,7 @@ from hearth.plans.panels import (
     HPI_TYPED_SQL, QUARTERLY_PANEL_SQL, benchmark_quarters, build_quarterly_panel, panel_hpi, panel_rows,
     policy_rate_quarters,
 )
-from hearth.schemas import METRO_LEVEL, PURCHASE_ONLY, SERIES_KEY, TRADITIONAL
+from hearth.schemas import ALL_TRANSACTIONS, METRO_LEVEL, PURCHASE_ONLY, SERIES_KEY, TRADITIONAL
 from hearth.sources.sinks import stored
 from hearth.sources.tables import read_hpi_master
 
@@ -208,3 +209,33 @@ SELECT {_SERIES}, yr, period, index_nsa, index_sa, CASE WHEN n = 4 THEN factor E
        CASE WHEN n = 4 THEN index_nsa / factor END AS index_adjusted
 FROM r JOIN f USING ({_SERIES}, period)
 """
+
+
+def cluster_metro_cycles(spark: SparkSession, source_dir: str, first: int = 2006, last: int = 2013, groups: int = 5) -> DataFrame:
+    """Metro areas grouped by how their prices went through boom, crash and recovery.
+
+    A metro area's profile is its fourth-quarter change on the year before, in each year from ``first`` to
+    ``last``.  Cluster 1 fell most (or grew least) on average.
+    """
+    hpi = ingest_hpi(read_hpi_master(spark, source_dir)).rows
+    rows = select_series(hpi, flavor=ALL_TRANSACTIONS, hpi_type=TRADITIONAL, period=4).where(
+        (F.col("level") == METRO_LEVEL) & (F.col("frequency") == "quarterly"))
+    profiles, years = yearly_profiles(rows, first, last)
+    return group_profiles(profiles, years, groups).select("place_id", "place_name", "cluster", "distance")
+
+
+def yearly_profiles(rows: DataFrame, first: int, last: int) -> tuple[DataFrame, list[str]]:
+    """One row per place with its percentage change in each year, and the names of these columns.
+
+    ``rows`` hold one index value per place and ``yr``.  A change is missing if either value is, or is zero;
+    it then is the year's mean over the other places, or 0 if none has one.  Places without any change are
+    left out.
+    """
+    levels = {y: f"level_{y}" for y in range(first - 1, last + 1)}
+    wide = rows.groupBy("place_id", "place_name").agg(
+        *[F.max(F.when((F.col("yr") == y) & (F.col("index_nsa") != 0), F.col("index_nsa"))).alias(c) for y, c in levels.items()])
+    years = [f"change_{y}" for y in range(first, last + 1)]
+    changes = wide.select("place_id", "place_name", *[pct_change(F.col(levels[y]), F.col(levels[y - 1])).alias(f"change_{y}") for y in range(first, last + 1)])
+    changes = stored(changes.where(F.coalesce(*years).isNotNull()), "profiles")
+    means = changes.agg(*[F.avg(F.col(c).cast(EXACT)).cast("double").alias(c) for c in years]).first()
+    return changes.select("place_id", "place_name", *[F.coalesce(c, F.lit(means[c] or 0.0)).alias(c) for c in years]), years

@@ -7,7 +7,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from hearth.operators.forecast import fit_predict, quarter_ends_after_date
+from hearth.operators.clusters import group_profiles
+from hearth.operators.forecast import fit_predict, past_misses, quarter_ends_after_date
 from hearth.operators.peers import closest_series, pair_correlation
 from hearth.operators.segments import PRICE, SHORTEST, best_split
 from hearth.plans import cycles, models
@@ -149,3 +150,53 @@ def test_forecast_scores(spark, landed):
         used = ahead.to_numpy()[[1, *range(4, 12)]]
         assert found[2] == pytest.approx(np.mean([100 * abs(factor * v - p) / (factor * v) for v, p in zip(counted, used)]), abs=0.2)
     assert got["new"][0] == 1 and got["new"][1] == 0.0
+
+
+def test_places_with_like_cycles_share_a_cluster(spark):
+    """Three planted histories with a little noise, one metro without a usable change, and missing values."""
+    rng = np.random.default_rng(8)
+    shapes = {"bust": [-9, -12, 3], "calm": [1, 1, 1], "boom": [8, 9, 12]}
+    rows = []
+    for name, changes in shapes.items():
+        for i in range(7):
+            level = 100.0
+            for yr, change in zip(range(2005, 2009), [0, *changes]):
+                level *= 1 + (change + rng.normal(0, 0.2)) / 100
+                rows.append((name, f"{name}{i}", yr, None if (name, i, yr) == ("calm", 0, 2008) else level))
+    rows += [("none", "none", 2005, 100.0), ("none", "none", 2006, 0.0), ("none", "none", 2008, 50.0)]
+    table = spark.createDataFrame(rows, "place_id string, place_name string, yr int, index_nsa double")
+    profiles, years = cycles.yearly_profiles(table, 2006, 2008)
+    found = group_profiles(profiles, years, 3).toPandas().set_index("place_name")
+    assert len(found) == 21
+    assert found.groupby("place_id")["cluster"].agg(set).to_dict() == {"bust": {1}, "calm": {2}, "boom": {3}}
+    values = found.loc[found["place_id"] != "calm", "change_2008"].tolist() + found.loc[[f"calm{i}" for i in range(1, 7)], "change_2008"].tolist()
+    assert found.loc["calm0", "change_2008"] == pytest.approx(np.mean(values))
+    for _, group in found.groupby("cluster"):
+        assert group["distance"].to_numpy() == pytest.approx(np.linalg.norm(group[years] - group[years].mean(), axis=1), abs=1e-8)
+
+
+def test_clusters_of_few_and_equal_profiles(spark):
+    table = spark.createDataFrame([(1.0, 0.0)] * 30 + [(1.0, 1.0), (9.0, 1.0)], "a double, b double")
+    found = group_profiles(table, ["a", "b"], 5).collect()
+    assert {(r.a, r.b): r.cluster for r in found} == {(1.0, 0.0): 1, (1.0, 1.0): 2, (9.0, 1.0): 3}
+    assert all(r.distance == 0 for r in found) and len(found) == 32
+    assert group_profiles(table.limit(0), ["a", "b"]).columns == ["a", "b", "cluster", "distance"]
+
+
+def test_forecast_bounds_follow_past_misses():
+    values = np.random.default_rng(4).uniform(50, 150, 30)
+    values[[7, 20]] = np.nan
+    valued = ~np.isnan(values)
+    found = past_misses(np.arange(8000, 8030)[valued], values[valued], 40)
+    widest = 0.0
+    for ahead in range(1, 41):
+        misses = [(values[i + ahead] - values[i] - ahead * (values[i] - values[i - 4]) / 4) / values[i] for i in range(4, 30 - ahead)]
+        misses = [m for m in misses if m == m]
+        widest = max(widest, np.mean(np.square(misses)) if misses else 0.0)
+        assert found[ahead] == pytest.approx(widest * values[-1] ** 2)
+    # A series that turned sharply before may do so again: its bounds are wider than a steady one's.
+    dates, steady = quarter_ends_after_date(date(1979, 12, 31), 80), 100 + np.arange(80.0)
+    turning = 100 + np.abs((np.arange(80.0) + 20) % 40 - 20) * 3
+    width = [fit_predict(pd.DataFrame({"ds": dates, "y": y}), pd.DataFrame({"ds": quarter_ends_after_date(dates[-1], 12)}))
+             .eval("predicted_upper_bounds - predicted_lower_bounds").iloc[-1] for y in (steady, turning)]
+    assert width[0] < 1 and width[1] > 40
