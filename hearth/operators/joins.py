Bring index series together once (series_breakpoints)

Symptom: series_breakpoints shuffled eight times what it read: all index rows went over the network to drop repeats, and again to form the series.
Evidence: For 1.7 million index rows, two exchanges wrote and read 64 MB, and one task held up to 101 MB.
Fix: The landed rows are partitioned by series before repeats are dropped, so that this step and the grouping need no shuffle of their own. Seasonal adjustment starts from the same rows and gains an equal plan. The number of partitions follows the session's shuffle setting instead of the number of cores.
Effect: at 1 GB of input CPU 1248 -> 1088 s, shuffle 1.21 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 90 -> 8 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 6858 -> 5726 s, shuffle 8.61 -> 1.48 GB, spill 4.78 -> 1.01 GB, read 0.42 -> 0.42 GB, longest task 504 -> 28 s, peak JVM execution memory of a task 1342 -> 1208 MB; with hot keys, at 1 GB of input CPU 1297 -> 1355 s, shuffle 1.21 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 97 -> 10 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -32,6 +32,17 @@ def checked_broadcast(small: DataFrame, max_rows: int = QUARTER_TABLE_BOUND) ->
     return small
 
 
+def gathered(df: DataFrame, *keys: str) -> DataFrame:
+    """The same rows with those of equal ``keys`` in one partition, for several steps that group by at least these keys.
+
+    Each such step then works where the rows are, without a shuffle of its own.  As one task then holds what
+    several of these steps keep in memory, there are twice as many partitions as the session's shuffles have.
+    The number is given because Spark would merge them by their compressed size, which says little about
+    their rows.
+    """
+    return df.repartition(2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def join_quarterly(base: DataFrame, *quarterly: DataFrame,
                    on: Sequence[str] = ("yr", "period"), how: str = "inner") -> DataFrame:
     """Join ``base`` to tables with one row per quarter, on year and quarter.

@@ -78,5 +78,4 @@ def steady_stretches(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         return pd.DataFrame([[*key, number, quarters[first], quarters[last], last - first + 1, 100 * (np.exp(4 * slope) - 1)]
                              for number, (first, last, slope) in enumerate(found, 1)], columns=columns)
 
-    spread = rows.select(*keys, "quarter", "index_nsa").repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
-    return spread.groupBy(*keys).applyInPandas(split, schema)
+    return rows.select(*keys, "quarter", "index_nsa").groupBy(*keys).applyInPandas(split, schema)

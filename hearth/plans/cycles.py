@@ -12,7 +12,7 @@ from hearth.functions.scalars import pct_change
 from hearth.functions.stats import pair_count, pearson
 from hearth.operators.clusters import EXACT, group_profiles
 from hearth.operators.ingest import ingest_hpi, typed_hpi
-from hearth.operators.joins import checked_broadcast, join_quarterly
+from hearth.operators.joins import checked_broadcast, gathered, join_quarterly
 from hearth.operators.filters import select_series
 from hearth.operators.peers import closest_series
 from hearth.operators.segments import steady_stretches
@@ -82,8 +82,13 @@ def metro_peers(spark: SparkSession, source_dir: str, k: int = 10, block_series:
 
 
 def _growing_series(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Quarterly index rows with a finite index above zero, numbered by quarter."""
-    hpi = ingest_hpi(read_hpi_master(spark, source_dir)).rows
+    """Quarterly index rows with a finite index above zero, numbered by quarter.
+
+    Landed rows are brought together by series once; dropping repeats and all work on single series need
+    no other shuffle.
+    """
+    landed = gathered(read_hpi_master(spark, source_dir), *[c for c in SERIES_KEY if c != "frequency"])
+    hpi = ingest_hpi(landed).rows
     return (hpi.where((F.col("frequency") == "quarterly") & F.col("period").between(1, 4)
                       & (F.col("index_nsa") > 0) & (F.col("index_nsa") < float("inf")))
             .withColumn("quarter", _quarter()))

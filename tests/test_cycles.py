@@ -105,6 +105,15 @@ def test_planted_breaks_are_found(spark, landed):
     assert parts[0][:4] == (1, date(2000, 1, 1), date(2004, 7, 1), 19) and parts[2][2] == date(2011, 10, 1)
 
 
+def test_series_are_shuffled_once(spark, landed):
+    rows = index_rows("no id", [1.0] * 8, place_id=None) + index_rows("id", [2.0] * 8)
+    source = landed(hpi_master=[*rows, *rows, *[r | {"level": None} for r in rows]])
+    for job, n_rows in ((cycles.series_breakpoints, 1), (cycles.seasonally_adjust_index, 8)):
+        found = job(spark, source)
+        assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+        assert sorted(r.place_name for r in found.collect()) == ["id"] * n_rows + ["no id"] * n_rows
+
+
 def test_gaps(spark, landed):
     monthly = [r | {"yr": 2001, "period": p, "frequency": "monthly"} for p, r in zip((1, 2, 12), index_rows("months", [5.0, 6.0, 7.0]))]
     rows = index_rows("two gaps", [None, 1.0, ..., 0.0, 2.0, 3.0, None, 4.0, ...]) + index_rows("whole", [1.0, 2.0]) + monthly
