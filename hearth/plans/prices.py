Bring the scrapes of a day together once (daily_bar_versions)

Symptom: daily_bar_versions shuffled more than three times what it read: first to merge the repeated rows of a scrape, then again to compare the scrapes of a day.
Evidence: On 0.08 GB, two exchanges wrote and read 283 MB. Merging first saved next to nothing, as 3,224,092 of 3,231,843 rows were still sent.
Fix: Typed rows are partitioned by symbol and day before repeats are merged; merging, comparing and numbering the versions then need no shuffle of their own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 907 -> 905 s, shuffle 3.44 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 46 -> 51 s, peak JVM execution memory of a task 470 -> 369 MB; at 6 GB of input CPU 4034 -> 3505 s, shuffle 20.78 -> 8.76 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 4.93 GB, longest task 59 -> 51 s, peak JVM execution memory of a task 537 -> 436 MB; with hot keys, at 1 GB of input CPU 1005 -> 904 s, shuffle 3.44 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 51 -> 41 s, peak JVM execution memory of a task 554 -> 369 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearth.functions.scalars import clean_number, clean_whole_number
 from hearth.operators.ingest import BAR_VALUE_COLUMNS, parse_bars
-from hearth.operators.joins import checked_broadcast
+from hearth.operators.joins import checked_broadcast, gathered
 from hearth.operators.sources_of_bars import PRICES, SOURCES, bars_by_source, widest_difference
 from hearth.plans.documents import CANDLE_ROWS_SQL, PAGE_ROW_BARS_SQL
 from hearth.plans.panels import CURATED_BARS_SQL
@@ -91,13 +91,14 @@ def daily_bar_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which values each trading day had from which scrape on, so that corrections can be traced.
 
     A scrape's repeated rows become one first; a version starts wherever a value differs from the scrape
-    before.  One symbol's day is the largest group, so a symbol with many days spreads over tasks.
+    before.  Rows are brought together by symbol and day once, for all steps; this is the largest group, so a
+    symbol with many days spreads over tasks.
     """
     texts = dict(zip(BAR_VALUE_COLUMNS, ["Open", "High", "Low", "Close", "Adj_Close", "Volume"]))
     typed = parse_bars(read_price_bars(spark, source_dir)).where(F.col("trade_date").isNotNull()).select(
         "symbol", "trade_date", "scraped_at", "scrape_id",
         *[(clean_whole_number if v == "volume" else clean_number)(text).alias(v) for v, text in texts.items()])
-    scrapes = typed.groupBy("symbol", "trade_date", "scraped_at", "scrape_id").agg(
+    scrapes = gathered(typed, "symbol", "trade_date").groupBy("symbol", "trade_date", "scraped_at", "scrape_id").agg(
         *[F.max(v).alias(v) for v in BAR_VALUE_COLUMNS])
     order = Window.partitionBy("symbol", "trade_date").orderBy("scraped_at", "scrape_id")
     values = F.struct(*BAR_VALUE_COLUMNS)

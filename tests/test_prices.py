@@ -106,7 +106,9 @@ def test_versions_of_a_day(spark, landed):
     times = [datetime(2010, 1, n) for n in range(1, 6)]
     rows = [bar("Nov 3, 2009", close, when, n) for n, (close, when) in enumerate(zip(["1", "1.0", "2", "-", "1"], times))]
     source = landed(price_bars=[*rows, rows[1], rows[3], bar("total", "1", times[0])])
-    found = prices.daily_bar_versions(spark, source).orderBy("version").collect()
+    versions = prices.daily_bar_versions(spark, source)
+    assert versions._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    found = versions.orderBy("version").collect()
     assert [(r.close, r.valid_from.day, r.valid_to and r.valid_to.day, r.n_scrapes) for r in found] == [
         (1.0, 1, 3, 2), (2.0, 3, 4, 1), (None, 4, 5, 1), (1.0, 5, None, 1)]
 
